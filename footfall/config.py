@@ -11,12 +11,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (the setting a cluster names for
-    lineage cuts).  Jobs never fall back to a machine-local folder: on a
-    cluster that would lose state when an executor or the driver moves.
+    lineage cuts), or from the checkpoint folder already set on the context.
+    Jobs never fall back to a machine-local folder: on a cluster that would
+    lose state when an executor or the driver moves.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
@@ -24,6 +23,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared work folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_work_dir(spark))
+    return sc.getCheckpointDir()
+
+
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared work folder for one run."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
