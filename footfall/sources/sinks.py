@@ -17,14 +17,14 @@ from footfall.functions import json as J
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "append_time", "reason", "value"]
 
 
-def document_lines(winners: DataFrame) -> DataFrame:
-    """``dt`` and ``line``: each row's whole document with ``dt`` and ``hr`` set.
+def document_lines(winners: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, ``dt`` and ``line``: each row's whole document with ``dt`` and ``hr`` set.
 
     ``winners`` carries the document text in ``text``; every other member
     keeps its value at any depth.
     """
     line = J.put_fields("text", {"dt": F.col("dt"), "hr": F.col("hr")})
-    return winners.select("dt", line.alias("line"))
+    return winners.select(*keep, "dt", line.alias("line"))
 
 
 def _overwrite_partitions(df: DataFrame, partition_by: Sequence[str]):
@@ -35,21 +35,41 @@ def _overwrite_partitions(df: DataFrame, partition_by: Sequence[str]):
     )
 
 
-def write_json_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ("dt",)) -> None:
+FILES_PER_PARTITION = 8
+
+
+def _clustered(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
+    """Cluster rows by ``cols`` into at most ``files`` writer tasks per value.
+
+    Clustering keeps the file count per folder bounded; spreading each
+    value over ``files`` hash buckets of the row keeps one large day from
+    landing in a single task.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
+    return df.repartition(*[F.col(c) for c in cols], bucket)
+
+
+def write_json_lines(
+    lines: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = ("dt",),
+    files: int = FILES_PER_PARTITION,
+) -> None:
     """Text files of JSON lines, one folder per value of ``partition_by``.
 
-    ``lines`` holds ``line`` and the partition columns.  Rows of one day are
-    clustered before the write so each day folder gets few files.
+    ``lines`` holds ``line`` and the partition columns.
     """
     cols = list(partition_by)
-    out = lines.select(*cols, "line").repartition(*cols)
+    out = _clustered(lines.select(*cols, "line"), cols, files)
     _overwrite_partitions(out, cols).text(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str], files: int = FILES_PER_PARTITION
+) -> None:
     """A Parquet table whose written partitions replace their previous content."""
     cols = list(partition_by)
-    _overwrite_partitions(df.repartition(*cols), cols).parquet(path)
+    _overwrite_partitions(_clustered(df, cols, files), cols).parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
