@@ -1,0 +1,16 @@
+"""Reference SQL for the batch reports, written for DuckDB over the same tables.
+
+Each report that plain SQL can state has a constant in
+:mod:`footfall.plans.reports_sql`; :func:`all_sql` collects them by report
+name.  The SQL reads views named after the tables (``raw_logs``,
+``offset_commits``, ``visitor_sets``).
+"""
+
+from __future__ import annotations
+
+from footfall.plans import reports_sql
+
+
+def all_sql() -> dict[str, str]:
+    """Report name to its reference SQL."""
+    return dict(reports_sql.REPORT_SQL)

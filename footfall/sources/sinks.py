@@ -72,6 +72,24 @@ def write_table(
     _overwrite_partitions(_clustered(df, cols, files), cols).parquet(path)
 
 
+def read_partitioned(spark, path: str, schema: str, partition_text: Sequence[str]) -> DataFrame:
+    """Read back a table written by these sinks, partition columns as text.
+
+    Folder names such as ``dt=2024-03-04`` would otherwise be inferred as
+    dates or numbers; ``schema`` gives the data columns and every name in
+    ``partition_text`` is read as a string.
+    """
+    parts = ", ".join(f"{c} string" for c in partition_text)
+    full = f"{schema}, {parts}" if parts else schema
+    return spark.read.schema(full).parquet(path)
+
+
+def read_json_lines(spark, path: str, partition_text: Sequence[str] = ("dt",)) -> DataFrame:
+    """Read back JSON lines written by :func:`write_json_lines` as ``line`` and partitions."""
+    parts = ", ".join(f"{c} string" for c in partition_text)
+    return spark.read.schema(f"value string, {parts}").text(path).withColumnRenamed("value", "line")
+
+
 def write_quarantine(rejects: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Rejected records with their reason and raw value, as Parquet."""
     cols = [c for c in QUARANTINE_COLUMNS if c in rejects.columns] + [
