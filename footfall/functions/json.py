@@ -44,7 +44,7 @@ def parse_document(text: Column | str) -> Column:
 def is_one_object(parsed: Column | str) -> Column:
     """True when the parsed array holds exactly one JSON object."""
     parsed = col_of(parsed)
-    return F.coalesce((F.size(parsed) == 1) & parsed.getItem(0).isNotNull(), F.lit(False))
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull(), F.lit(False))
 
 
 def page_is_not_object(text: Column | str, page: Column | str) -> Column:

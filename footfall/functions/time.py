@@ -76,7 +76,7 @@ def format_date_hour(ms: Column | str, tz: str = "UTC") -> Column:
 def split_date_hour(date_hour: Column | str) -> tuple[Column, Column]:
     """Split ``yyyy-MM-dd HH`` on its single space into (day, hour)."""
     parts = F.split(col_of(date_hour), " ", 2)
-    return parts.getItem(0), parts.getItem(1)
+    return F.get(parts, 0), F.get(parts, 1)
 
 
 def utc_day_of_timestamp(ts: Column | str) -> Column:

@@ -56,7 +56,7 @@ def parse_log(decoded: DataFrame) -> DataFrame:
     with_doc = decoded.select(
         "*", F.explode(F.array(J.parse_document("text"))).alias("_doc")
     )
-    d = F.col("_doc").getItem(0)
+    d = F.get(F.col("_doc"), 0)
     page = d.getField("page")
     one_object = J.is_one_object("_doc")
     return with_doc.select(

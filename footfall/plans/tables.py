@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import DEFAULT_TOPIC
 from footfall.operators.records import log_rows
-from footfall.sources.topic import distinct_records, topic_records
+from footfall.sources.topic import distinct_records, read_records, topic_records
 
 RAW_LOGS = "raw_logs"
 OFFSET_COMMITS = "offset_commits"
@@ -37,7 +37,7 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def raw_logs(self) -> DataFrame:
-        return self.read(RAW_LOGS)
+        return read_records(self.spark, self.path(RAW_LOGS))
 
     def offset_commits(self) -> DataFrame:
         return self.read(OFFSET_COMMITS)

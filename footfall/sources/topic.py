@@ -26,7 +26,22 @@ SMALL_SIDE_ROWS = 100_000
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records from Parquet."""
-    return spark.read.parquet(path)
+    return spread_small_scan(spark.read.parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer tasks than cores.
+
+    Parsing JSON values is the costly step and runs where the scan's tasks
+    run.  A Parquet row group is never split, so a small landing can give one
+    task all the rows; it is then redistributed round-robin.  A large landing
+    already has more splits than cores and is left as it is, so at scale this
+    adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
