@@ -24,11 +24,15 @@ TOPIC_RECORDS = """
 """
 
 
-def log_rows_sql(records: str = TOPIC_RECORDS) -> str:
-    """The CTE chain over ``records``, a SELECT of distinct record rows."""
+def log_rows_sql(records: str = TOPIC_RECORDS, recursive: bool = False) -> str:
+    """The CTE chain over ``records``, a SELECT of distinct record rows.
+
+    ``recursive`` opens the chain with ``WITH RECURSIVE`` so that a report
+    can append a recursive CTE.
+    """
     return (
-        """
-WITH stored AS (
+        ("WITH RECURSIVE" if recursive else "WITH")
+        + """ stored AS (
     SELECT DISTINCT CASE WHEN starts_with(set_key, 'dau') THEN substr(set_key, 4) END AS dt, member AS mid
     FROM visitor_sets
 ),
@@ -315,7 +319,39 @@ FROM (SELECT DISTINCT "partition", "offset", value FROM rec WHERE value IS NOT N
 GROUP BY "partition", value HAVING count(*) >= 2
 """
 
+DEVICE_COMPONENTS = log_rows_sql(recursive=True) + """
+, linked AS (
+    SELECT mid, uid FROM clf WHERE (reason IS NULL OR reason <> 'malformed') AND mid IS NOT NULL
+),
+nodes AS (
+    SELECT DISTINCT 'm' || mid AS node FROM linked
+    UNION SELECT DISTINCT 'u' || uid FROM linked WHERE uid IS NOT NULL
+),
+edges AS (
+    SELECT DISTINCT 'm' || mid AS a, 'u' || uid AS b FROM linked WHERE uid IS NOT NULL
+),
+both_ways AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach AS (
+    SELECT node, node AS label FROM nodes
+    UNION
+    SELECT w.b, r.label FROM reach r JOIN both_ways w ON r.node = w.a
+),
+persons AS (
+    SELECT substr(node, 2) AS mid, substr(min(label), 2) AS person_id
+    FROM reach WHERE starts_with(node, 'm') GROUP BY node
+)
+"""
+
+DEVICE_ACCOUNT_COMPONENTS_SQL = DEVICE_COMPONENTS + "SELECT mid, person_id FROM persons"
+
+PERSON_DAU_BY_DAY_SQL = DEVICE_COMPONENTS + """
+SELECT e.dt, count(DISTINCT coalesce(p.person_id, e.mid)) AS persons
+FROM entries e LEFT JOIN persons p ON e.mid = p.mid GROUP BY e.dt
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "device_account_components": DEVICE_ACCOUNT_COMPONENTS_SQL,
+    "person_dau_by_day": PERSON_DAU_BY_DAY_SQL,
     "first_visit_per_day": FIRST_VISIT_PER_DAY_SQL,
     "dau_detail_backfill": FIRST_VISIT_PER_DAY_SQL,
     "first_visit_by_event_time": FIRST_VISIT_BY_EVENT_TIME_SQL,
