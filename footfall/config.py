@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared work folder for one run."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used when one plan needs the same parsed rows on two sides: without it
+    both sides would scan and parse the raw values again.  Callers project
+    the compact columns they need first, so the stored copy is a small
+    fraction of the raw topic.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import DEFAULT_GROUP, DEFAULT_TOPIC
+from footfall.config import parsed_once
 from footfall.functions import json as J
 from footfall.functions import time as T
 from footfall.functions.keys import visitor_set_key
@@ -188,8 +189,13 @@ def preview_raw(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, n:
 
 
 def visit_verdicts(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every session entry labelled ``first`` or ``repeat``."""
-    return visits.visit_verdicts(_entries(Tables(spark, folder), topic))
+    """Every session entry labelled ``first`` or ``repeat``.
+
+    The entries feed both the winners and the labelled side, so their
+    compact columns are parsed once and checkpointed.
+    """
+    entries = _entries(Tables(spark, folder), topic).select(*visits.ARRIVAL_ORDER, *visits.VISIT_KEY)
+    return visits.visit_verdicts(parsed_once(entries))
 
 
 def daily_visitor_set(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -247,6 +253,11 @@ def new_devices_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TO
     return metrics.new_devices_by_day(_entries(Tables(spark, folder), topic))
 
 
+def late_devices_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per day, active devices and those whose first entry was appended on a later UTC day."""
+    return metrics.late_devices_by_day(_winners(Tables(spark, folder), topic))
+
+
 def late_arrival_profile(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Timed records by append day and whole days of lateness."""
     return metrics.late_arrival_profile(_timed(Tables(spark, folder), topic))
@@ -261,9 +272,10 @@ def device_account_components(spark: SparkSession, folder: str, topic: str = DEF
 def person_dau_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Distinct persons per day after merging devices that share accounts."""
     t = Tables(spark, folder)
-    log = t.log(topic, dedup=False)
-    people = persons.device_persons(records.readable_records(log))
-    return persons.person_dau_by_day(records.session_entries(log), people)
+    readable = records.readable_records(t.log(topic, dedup=False)).select("mid", "uid", "is_entry", "dt")
+    log = parsed_once(readable)
+    people = persons.device_persons(log)
+    return persons.person_dau_by_day(log.filter(F.col("is_entry")), people)
 
 
 # Stored visitor sets -------------------------------------------------------

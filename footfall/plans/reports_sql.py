@@ -349,7 +349,12 @@ SELECT e.dt, count(DISTINCT coalesce(p.person_id, e.mid)) AS persons
 FROM entries e LEFT JOIN persons p ON e.mid = p.mid GROUP BY e.dt
 """
 
+LATE_DEVICES_BY_DAY_SQL = LOG_ROWS + """
+SELECT dt, count(*) AS devices, count(*) FILTER (WHERE append_dt > dt) AS late_devices FROM winners GROUP BY dt
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "late_devices_by_day": LATE_DEVICES_BY_DAY_SQL,
     "device_account_components": DEVICE_ACCOUNT_COMPONENTS_SQL,
     "person_dau_by_day": PERSON_DAU_BY_DAY_SQL,
     "first_visit_per_day": FIRST_VISIT_PER_DAY_SQL,
