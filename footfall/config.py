@@ -46,3 +46,30 @@ def parsed_once(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Target bytes per shuffle partition and per scan split at scale.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of landed logs on ``cores`` cores.
+
+    The initial shuffle partition count gives about ``PARTITION_BYTES`` of
+    input per partition (at least two per core); adaptive execution then
+    coalesces small partitions and splits skewed join partitions, such as a
+    device that sends a large share of all records.  Scan splits stay at
+    ``PARTITION_BYTES`` so a task's decoded values fit in executor memory.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
