@@ -55,13 +55,17 @@ PARTITION_BYTES = 256 * 1024 * 1024
 def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     """Session settings for a run over ``input_bytes`` of landed logs on ``cores`` cores.
 
-    The initial shuffle partition count gives about ``PARTITION_BYTES`` of
-    input per partition (at least two per core); adaptive execution then
+    Shuffles carry compact parsed columns, not the raw documents: after the
+    map-side reductions they are a sixteenth of the input or less.  The
+    initial shuffle partition count gives about ``PARTITION_BYTES`` of that
+    per partition, between two and ten per core, which bounds the number of
+    shuffle blocks (map tasks times partitions); adaptive execution then
     coalesces small partitions and splits skewed join partitions, such as a
     device that sends a large share of all records.  Scan splits stay at
     ``PARTITION_BYTES`` so a task's decoded values fit in executor memory.
     """
-    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    shuffled = input_bytes // 16
+    partitions = max(2 * cores, min(10 * cores, -(-shuffled // PARTITION_BYTES)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
