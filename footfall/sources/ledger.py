@@ -128,3 +128,38 @@ def upsert(commits: DataFrame, run_rows: DataFrame) -> DataFrame:
 def latest_commit_time(commits: DataFrame) -> DataFrame:
     """One row: the latest ``committed_at`` of the ledger (null when empty)."""
     return commits.agg(F.max("committed_at").alias("last_committed_at"))
+
+
+KAFKA_LATEST = -1
+KAFKA_EARLIEST = -2
+
+
+def resume_offsets_json(
+    current: DataFrame,
+    topic: str,
+    group: str,
+    partitions: DataFrame,
+    default_position: str = "latest",
+) -> DataFrame:
+    """One row, ``starting_offsets``: where a new stream of ``group`` starts on ``topic``.
+
+    ``partitions`` lists every ``partition`` of the topic (Kafka needs each
+    one named).  Saved partitions start at their current offset, the others
+    at ``default_position`` (``-1`` latest or ``-2`` earliest in the JSON).
+    A query restarted on its checkpoint ignores this and resumes from the
+    checkpoint, so the checkpoint stays the only authority once it exists.
+    """
+    if default_position not in ("latest", "earliest"):
+        raise ValueError("default_position must be 'latest' or 'earliest'")
+    default = KAFKA_LATEST if default_position == "latest" else KAFKA_EARLIEST
+    saved = current.filter((F.col("topic") == F.lit(topic)) & (F.col("group_id") == F.lit(group)))
+    rows = (
+        partitions.select("partition").distinct()
+        .join(saved.select("partition", "next_offset"), "partition", "left")
+        .select("partition", F.coalesce("next_offset", F.lit(default).cast("bigint")).alias("next_offset"))
+    )
+    return rows.agg(
+        starting_offsets_json(F.lit(topic), partition_offset_map("partition", "next_offset")).alias(
+            "starting_offsets"
+        )
+    )
