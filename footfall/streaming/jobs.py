@@ -28,6 +28,7 @@ from footfall.streaming import visits as V
 PROCESSING_TIME = {"processingTime": "5 seconds"}
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 VISIT_DATA = "dt string, hr string, mid string, ts_ms bigint, partition int, offset bigint"
+RUN_KEY = ["run", "batch_id"]
 
 
 def use_rocksdb_state(spark) -> None:
@@ -132,43 +133,68 @@ class FirstVisitBatchWriter:
     ``visit`` rows (first visits, already deduplicated by the query's state)
     and ``record`` rows (every record read, for quarantine and offsets).
 
-    1. first visits go to ``first_visits/batch_id=<n>`` and, as JSON lines of
-       the whole document with ``dt`` and ``hr`` set, to
-       ``visits/dt=<day>/batch_id=<n>``;
-    2. rejected records go to ``quarantine/batch_id=<n>``;
+    1. first visits go to ``first_visits/run=<id>/batch_id=<n>`` and, as JSON
+       lines of the whole document with ``dt`` and ``hr`` set, to
+       ``visits/dt=<day>/run=<id>/batch_id=<n>``;
+    2. rejected records go to ``quarantine/run=<id>/batch_id=<n>``;
     3. only then one ledger write per partition read goes to
-       ``ledger/batch_id=<n>``: the highest offset read plus one.
+       ``ledger/run=<id>/batch_id=<n>``: the highest offset read plus one.
 
     A crash before step 3 replays the batch, which rewrites the same folders.
+    ``run`` is the query id kept in the checkpoint: the same across restarts
+    on one checkpoint, new for a new checkpoint, whose batch numbers start
+    again at 0 and must not replace the earlier run's batches.
     """
 
-    def __init__(self, out_dir: str, topic: str = DEFAULT_TOPIC, group: str = DEFAULT_GROUP):
+    def __init__(
+        self,
+        out_dir: str,
+        topic: str = DEFAULT_TOPIC,
+        group: str = DEFAULT_GROUP,
+        checkpoint: str | None = None,
+    ):
         self.out_dir = out_dir.rstrip("/")
         self.topic = topic
         self.group = group
+        self.checkpoint = checkpoint
+        self._run: str | None = None
+
+    def run_id(self, spark) -> str:
+        """The query id recorded in the checkpoint's metadata file."""
+        if self._run is None:
+            if not self.checkpoint:
+                raise ValueError("the writer needs the query's checkpoint folder")
+            meta = spark.read.json(f"{self.checkpoint.rstrip('/')}/metadata").first()
+            self._run = meta["id"]
+        return self._run
+
+    def _tagged(self, df: DataFrame, batch_id: int) -> DataFrame:
+        return df.withColumns({
+            "run": F.lit(self.run_id(df.sparkSession)),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+        })
 
     def write_output(self, batch: DataFrame, batch_id: int) -> None:
-        n = F.lit(batch_id).cast("bigint")
-        found = batch.filter(F.col("kind") == "visit").withColumn("batch_id", n)
+        found = self._tagged(batch.filter(F.col("kind") == "visit"), batch_id)
         sinks.write_table(
-            found.select(*V.VISIT_COLUMNS, "batch_id"), f"{self.out_dir}/first_visits", ["batch_id"], files=1
+            found.select(*V.VISIT_COLUMNS, *RUN_KEY), f"{self.out_dir}/first_visits", RUN_KEY, files=1
         )
-        lines = sinks.document_lines(found, keep=["batch_id"])
-        sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", "batch_id"], files=1)
-        bad = (
+        lines = sinks.document_lines(found, keep=RUN_KEY)
+        sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", *RUN_KEY], files=1)
+        bad = self._tagged(
             batch.filter((F.col("kind") == "record") & F.col("reason").isNotNull())
             .dropDuplicates(["partition", "offset"])
-            .select(*sinks.QUARANTINE_COLUMNS)
-            .withColumn("batch_id", n)
+            .select(*sinks.QUARANTINE_COLUMNS),
+            batch_id,
         )
-        sinks.write_quarantine(bad, f"{self.out_dir}/quarantine", ["batch_id"])
+        sinks.write_quarantine(bad, f"{self.out_dir}/quarantine", RUN_KEY)
 
     def save_offsets(self, batch: DataFrame, batch_id: int) -> None:
         read = batch.filter(F.col("kind") == "record")
         rows = ledger.as_ledger_rows(
             ledger.end_offsets_read(read), self.topic, self.group, F.current_timestamp()
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        sinks.write_table(rows, f"{self.out_dir}/ledger", ["batch_id"], files=1)
+        )
+        sinks.write_table(self._tagged(rows, batch_id), f"{self.out_dir}/ledger", RUN_KEY, files=1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
@@ -214,13 +240,14 @@ def start_dau_detail(
     batch ended, with the per-day device state as it was then.
     """
     w = writer or FirstVisitBatchWriter(out_dir, topic, group)
+    w.checkpoint = w.checkpoint or checkpoint
     return _start(dau_detail_rows(records, tz), checkpoint, trigger, name=None).foreachBatch(w).start()
 
 
 def read_job_visits(spark, out_dir: str) -> DataFrame:
     """First visits written by the daily-device job, every batch."""
     return sinks.read_partitioned(
-        spark, f"{out_dir.rstrip('/')}/first_visits", VISIT_DATA, ["batch_id"]
+        spark, f"{out_dir.rstrip('/')}/first_visits", VISIT_DATA, RUN_KEY
     ).select(*V.VISIT_COLUMNS)
 
 
@@ -230,5 +257,5 @@ def read_job_ledger(spark, out_dir: str) -> DataFrame:
         spark,
         f"{out_dir.rstrip('/')}/ledger",
         "ledger_key string, partition_field string, offset_value string, committed_at timestamp",
-        ["batch_id"],
+        RUN_KEY,
     )

@@ -152,3 +152,18 @@ def test_crash_between_output_and_offsets_neither_loses_nor_repeats(spark, landi
     assert dict((r["partition"], r["next_offset"]) for r in saved.collect()) == {0: 15, 1: 25}
     lines = spark.read.text(f"{out}/visits").count()
     assert lines == 4
+
+
+def test_new_checkpoint_does_not_replace_earlier_run(spark, landing):
+    base, source, batches = landing
+    out = f"{base}/job"
+    batches[0].write.mode("append").parquet(source)
+    stream = SS.topic_file_stream(spark, source, "ODS_BASE_LOG", max_files_per_trigger=None)
+    SJ.start_dau_detail(stream, out, f"{base}/ck-a", trigger=NOW).awaitTermination()
+    first = SJ.read_job_visits(spark, out).count()
+    # A second query on a fresh checkpoint numbers its batches from 0 again.
+    stream = SS.topic_file_stream(spark, source, "ODS_BASE_LOG")
+    SJ.start_dau_detail(stream, out, f"{base}/ck-b", trigger=NOW).awaitTermination()
+    runs = spark.read.parquet(f"{out}/first_visits").select("run").distinct().count()
+    assert runs == 2
+    assert SJ.read_job_visits(spark, out).count() == 2 * first
