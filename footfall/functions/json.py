@@ -84,13 +84,28 @@ def put_fields(text: Column | str, fields: dict[str, Column]) -> Column:
     its value at any depth (nested objects, lists, Unicode text), then the new
     members are added and the map is rendered back to JSON text.
     """
-    members = F.try_variant_get(F.try_parse_json(col_of(text)), "$", "map<string,variant>")
+    doc = col_of(text)
+    members = F.try_variant_get(F.try_parse_json(doc), "$", "map<string,variant>")
     names = F.array(*[F.lit(n) for n in fields])
     kept = F.map_filter(members, lambda k, _v: ~F.array_contains(names, k))
     added = F.create_map(
         *[x for name, value in fields.items() for x in (F.lit(name), value.cast("variant"))]
     )
-    return F.to_json(F.map_concat(kept, added))
+    return F.coalesce(F.to_json(F.map_concat(kept, added)), _appended_fields(doc, fields))
+
+
+def _appended_fields(doc: Column, fields: dict[str, Column]) -> Column:
+    """The object text with the new members written after all others.
+
+    For objects the variant parser refuses, such as one repeating a key:
+    readers that keep the last of repeated keys then see the new values,
+    and every other member stays as written.
+    """
+    members = F.regexp_replace(F.to_json(F.struct(*[v.alias(n) for n, v in fields.items()])), r"^\{|\}$", "")
+    body = F.regexp_replace(doc, r"\}\s*$", "")
+    empty = doc.rlike(r"^\s*\{\s*\}\s*$")
+    text = F.concat(body, F.when(empty, F.lit("")).otherwise(F.lit(",")), members, F.lit("}"))
+    return F.when(doc.rlike(r"^\s*\{[\s\S]*\}\s*$"), text)
 
 
 def serialize(text: Column | str) -> Column:

@@ -143,3 +143,14 @@ def test_day_edges_stay_in_their_day(spark):
     df = spark.createDataFrame([(last_ms,), (last_ms + 1,), (0,)], "ms bigint")
     got = [tuple(r) for r in df.select(T.day_text("ms"), T.hour_text("ms")).collect()]
     assert got == [("2024-03-01", "23"), ("2024-03-02", "00"), ("1970-01-01", "00")]
+
+
+def test_put_fields_on_repeated_keys_appends_members(spark):
+    # A made-up document repeating a key, which the variant parser refuses.
+    df = spark.createDataFrame([('{"a":1,"a":2,"dt":"x"}',), ("{ }",)], "text string")
+    out = [r[0] for r in df.select(J.put_fields("text", {"dt": F.lit("D"), "hr": F.lit("H")})).collect()]
+    assert out[0] == '{"a":1,"a":2,"dt":"x","dt":"D","hr":"H"}'
+    assert out[1] == '{"dt":"D","hr":"H"}'
+    parsed = spark.createDataFrame([(out[0],)], "t string").select(
+        F.from_json("t", "struct<a:int,dt:string,hr:string>").alias("p")).first()["p"]
+    assert (parsed["a"], parsed["dt"], parsed["hr"]) == (2, "D", "H")
