@@ -6,9 +6,10 @@ logical plan and returns it unevaluated.  Parameters default to the app log
 topic ``ODS_BASE_LOG``, the daily-device group ``dau_group`` and UTC days.
 
 Records landed twice are whole-row copies.  Reports whose every step ignores
-copies (first-of-key, distinct counts, minimum and maximum) skip the
-deduplication shuffle; reports that count or list records deduplicate by
-position first.
+copies (first-of-key, distinct counts, minimum and maximum) skip
+deduplication; reports that count or list records drop copies by position
+after projecting to their own columns, so the shuffle carries those columns
+and never the raw documents.
 """
 
 from __future__ import annotations
@@ -28,8 +29,23 @@ from footfall.sources import ledger, topic as topic_src
 FIRST_VISIT_COLUMNS = visits.FIRST_VISIT_COLUMNS
 
 
-def _entries(t: Tables, topic: str, tz: str = "UTC", dedup: bool = False) -> DataFrame:
-    return records.session_entries(t.log(topic, tz, dedup=dedup))
+def _log(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
+    """Classified rows of every landed row of ``topic``, copies included."""
+    return t.log(topic, tz, dedup=False)
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """Each record position once, after projecting to the output columns.
+
+    Copies are whole-row identical, so their projected rows are too.
+    Dropping them here shuffles only the report's columns, never the raw
+    documents.
+    """
+    return rows.dropDuplicates(["partition", "offset"])
+
+
+def _entries(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
+    return records.session_entries(_log(t, topic, tz))
 
 
 def _winners(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
@@ -41,92 +57,92 @@ def _winners(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
 
 def decode_value(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each record's value as UTF-8 text, with a validity flag; the key is ignored."""
-    return records.decode_value(Tables(spark, folder).records(topic)).select(
-        "partition", "offset", "text", "valid_utf8"
-    )
+    decoded = records.decode_value(Tables(spark, folder).topic(topic))
+    return _once(decoded.select("partition", "offset", "text", "valid_utf8"))
 
 
 def parse_log(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Typed log rows of the records that are not malformed."""
-    log = records.readable_records(Tables(spark, folder).log(topic))
-    return log.select(
+    log = records.readable_records(_log(Tables(spark, folder), topic))
+    return _once(log.select(
         "partition", "offset", "mid", "uid", "has_page", "page_id", "last_page_id",
         "has_start", "ts_ms",
-    )
+    ))
 
 
 def _one_object_rows(t: Tables, topic: str) -> DataFrame:
-    return t.log(topic).filter(F.col("one_object"))
+    return _log(t, topic).filter(F.col("one_object"))
 
 
 def json_get_long(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The top-level ``ts`` of each one-object document as a 64-bit integer."""
-    return _one_object_rows(Tables(spark, folder), topic).select("partition", "offset", "ts_long")
+    return _once(_one_object_rows(Tables(spark, folder), topic).select("partition", "offset", "ts_long"))
 
 
 def json_get_object(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The ``page`` of each one-object document as a typed struct."""
-    return _one_object_rows(Tables(spark, folder), topic).select("partition", "offset", "page")
+    return _once(_one_object_rows(Tables(spark, folder), topic).select("partition", "offset", "page"))
 
 
 def json_get_string(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """``common.mid`` and ``common.uid`` of each one-object document as text."""
-    return _one_object_rows(Tables(spark, folder), topic).select("partition", "offset", "mid", "uid")
+    return _once(_one_object_rows(Tables(spark, folder), topic).select("partition", "offset", "mid", "uid"))
 
 
 def _timed(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
-    return records.timed_records(t.log(topic, tz))
+    return records.timed_records(_log(t, topic, tz))
 
 
 def enrich_dt_hr(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, tz: str = "UTC") -> DataFrame:
     """Event day and hour of every timed record, in ``tz``."""
-    return _timed(Tables(spark, folder), topic, tz).select("partition", "offset", "ts_ms", "dt", "hr")
+    return _once(_timed(Tables(spark, folder), topic, tz).select("partition", "offset", "ts_ms", "dt", "hr"))
 
 
 def millis_to_timestamp(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Event time of every timed record as a timestamp instant."""
-    return _timed(Tables(spark, folder), topic).select(
+    return _once(_timed(Tables(spark, folder), topic).select(
         "partition", "offset", "ts_ms", T.millis_to_timestamp("ts_ms").alias("event_time")
-    )
+    ))
 
 
 def format_date_hour(
     spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, tz: str = "Asia/Shanghai"
 ) -> DataFrame:
     """``yyyy-MM-dd HH`` wall-clock text of every timed record in ``tz``."""
-    return _timed(Tables(spark, folder), topic).select(
+    return _once(_timed(Tables(spark, folder), topic).select(
         "partition", "offset", T.format_date_hour("ts_ms", tz).alias("date_hour")
-    )
+    ))
 
 
 def split_date_hour(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The UTC date-and-hour text of every timed record, split into day and hour."""
     timed = _timed(Tables(spark, folder), topic).withColumn("_dh", T.format_date_hour("ts_ms"))
     dt, hr = T.split_date_hour("_dh")
-    return timed.select("partition", "offset", dt.alias("dt"), hr.alias("hr"))
+    return _once(timed.select("partition", "offset", dt.alias("dt"), hr.alias("hr")))
 
 
 def json_put_fields(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every timed document with top-level ``dt`` and ``hr`` set."""
     timed = _timed(Tables(spark, folder), topic)
     doc = J.put_fields("text", {"dt": F.col("dt"), "hr": F.col("hr")})
-    return timed.select("partition", "offset", doc.alias("doc"))
+    return _once(timed.select("partition", "offset", doc.alias("doc")))
 
 
 def json_serialize(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every readable document rendered back to JSON text, members kept."""
-    log = records.readable_records(Tables(spark, folder).log(topic))
-    return log.select("partition", "offset", J.serialize("text").alias("json"))
+    log = records.readable_records(_log(Tables(spark, folder), topic))
+    return _once(log.select("partition", "offset", J.serialize("text").alias("json")))
 
 
 def reject_records(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every record the job cannot use, with the first reason that applies."""
-    return records.rejected(Tables(spark, folder).log(topic)).select("partition", "offset", "reason")
+    return _once(records.rejected(_log(Tables(spark, folder), topic)).select("partition", "offset", "reason"))
 
 
 def reject_summary(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Rejected records counted by append day and reason."""
-    return metrics.reject_summary(records.rejected(Tables(spark, folder).log(topic)))
+    rejects = records.rejected(_log(Tables(spark, folder), topic))
+    return metrics.reject_summary(_once(rejects.select("partition", "offset", "append_time", "reason")))
 
 
 # Filters -------------------------------------------------------------------
@@ -134,23 +150,23 @@ def reject_summary(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC)
 
 def filter_page_events(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Timed records carrying a page object, even an empty one."""
-    return records.page_events(Tables(spark, folder).log(topic)).select(
-        "partition", "offset", "page_id", "last_page_id"
-    )
+    pages = records.page_events(_log(Tables(spark, folder), topic))
+    return _once(pages.select("partition", "offset", "page_id", "last_page_id"))
 
 
 def filter_session_entries(
     spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, tz: str = "UTC"
 ) -> DataFrame:
     """Session entries, each record once, before any deduplication of devices."""
-    return _entries(Tables(spark, folder), topic, tz, dedup=True).select(
+    return _once(_entries(Tables(spark, folder), topic, tz).select(
         "partition", "offset", "dt", "hr", "mid", "ts_ms"
-    )
+    ))
 
 
 def filter_start_events(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Timed app-start logs, with their device when they carry one."""
-    return records.start_events(Tables(spark, folder).log(topic)).select("partition", "offset", "dt", "mid")
+    starts = records.start_events(_log(Tables(spark, folder), topic))
+    return _once(starts.select("partition", "offset", "dt", "mid"))
 
 
 # First visits --------------------------------------------------------------
@@ -239,13 +255,14 @@ def dau_by_account(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC)
 
 def dau_from_start_logs(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Distinct devices with an app-start log each day."""
-    starts = records.start_events(Tables(spark, folder).log(topic, dedup=False))
+    starts = records.start_events(_log(Tables(spark, folder), topic))
     return metrics.dau_from_start_logs(starts)
 
 
 def batch_entry_counts(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Session entries per 5-second micro-batch, repeats included."""
-    return metrics.batch_entry_counts(_entries(Tables(spark, folder), topic, dedup=True))
+    entries = _entries(Tables(spark, folder), topic).select("partition", "offset", "batch_id")
+    return metrics.batch_entry_counts(_once(entries))
 
 
 def new_devices_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -260,19 +277,20 @@ def late_devices_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_T
 
 def late_arrival_profile(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Timed records by append day and whole days of lateness."""
-    return metrics.late_arrival_profile(_timed(Tables(spark, folder), topic))
+    timed = _timed(Tables(spark, folder), topic).select("partition", "offset", "append_time", "dt")
+    return metrics.late_arrival_profile(_once(timed))
 
 
 def device_account_components(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each device with the smallest device linked to it through shared accounts."""
-    log = records.readable_records(Tables(spark, folder).log(topic, dedup=False))
+    log = records.readable_records(_log(Tables(spark, folder), topic))
     return persons.device_persons(log)
 
 
 def person_dau_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Distinct persons per day after merging devices that share accounts."""
     t = Tables(spark, folder)
-    readable = records.readable_records(t.log(topic, dedup=False)).select("mid", "uid", "is_entry", "dt")
+    readable = records.readable_records(_log(t, topic)).select("mid", "uid", "is_entry", "dt")
     log = parsed_once(readable)
     people = persons.device_persons(log)
     return persons.person_dau_by_day(log.filter(F.col("is_entry")), people)
