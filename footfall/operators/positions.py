@@ -83,14 +83,15 @@ def consumer_lag(records: DataFrame, committed: DataFrame) -> DataFrame:
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Values stored at two or more offsets of a partition (producer re-sends).
 
-    Values are first grouped by a SHA-256 digest and length, so the shuffle
-    carries 40 bytes per record instead of whole values.  Only the records of
-    digest groups with several offsets are then grouped again on their value
-    bytes, which makes the result exact whatever the digest does.
+    Values are first grouped by a 64-bit hash and their length, so the
+    shuffle carries a few bytes per record instead of whole values.  Only
+    the records of hash groups with several offsets are then grouped again
+    on their value bytes, which makes the result exact whatever the hash
+    collides on.
     """
     rows = records.filter(F.col("value").isNotNull()).select(
         "partition", "offset", "value",
-        F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len"),
+        F.xxhash64("value").alias("_digest"), F.length("value").alias("_len"),
     )
     candidates = (
         rows.groupBy("partition", "_digest", "_len")
