@@ -90,13 +90,15 @@ def read_json_lines(spark, path: str, partition_text: Sequence[str] = ("dt",)) -
     return spark.read.schema(f"value string, {parts}").text(path).withColumnRenamed("value", "line")
 
 
-def write_quarantine(rejects: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Rejected records with their reason and raw value, as Parquet."""
+def write_quarantine(rejects: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Rejected records with their reason and raw value, as Parquet.
+
+    Only the partitions written now are replaced, so a rerun rewrites its own
+    folders and leaves every other one as it was.
+    """
+    if not partition_by:
+        raise ValueError("the quarantine is written per partition, such as append day or run")
     cols = [c for c in QUARANTINE_COLUMNS if c in rejects.columns] + [
         c for c in partition_by if c not in QUARANTINE_COLUMNS
     ]
-    out = rejects.select(*cols)
-    if partition_by:
-        _overwrite_partitions(out, partition_by).parquet(path)
-    else:
-        out.write.mode("overwrite").parquet(path)
+    _overwrite_partitions(rejects.select(*cols), partition_by).parquet(path)
