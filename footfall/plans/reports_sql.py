@@ -1,4 +1,4 @@
-"""Reference SQL for the batch reports, for DuckDB over views of the tables.
+"""The batch reports stated as DuckDB SQL over views of the same tables.
 
 These state each report's result independently of the Spark plans, so the
 tests can compare the two.  They read views ``raw_logs``, ``offset_commits``
