@@ -112,10 +112,11 @@ def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
         inside[(bounds[1:] - i)[block.counts >= i]] = False
     short = np.flatnonzero((block.counts > 0) & (block.counts < size))
     for text in short:
-        run = np.uint64(block.counts[text])
-        for word in words[bounds[text]:bounds[text + 1]]:
-            run = mixed(run * np.uint64(_BASE) + word)
-        runs[bounds[text]], inside[bounds[text]] = run, True
+        start = bounds[text]
+        run = block.counts[text:text + 1].astype(np.uint64)
+        for at in range(start, bounds[text + 1]):
+            run = mixed(run * np.uint64(_BASE) + words[at:at + 1])
+        runs[start], inside[start] = run[0], True
     return runs[inside], counts
 
 
