@@ -1,10 +1,10 @@
 """JSON expressions over log documents.
 
-A log document is parsed once, as the only element of a one-element JSON array
-(``[`` + text + ``]``).  Spark's JSON reader stops after the first complete
-value, so ``{}{}`` or ``{"a":1}x`` would otherwise parse as one object; inside
-the array the trailing text is a syntax error, and ``{},{}`` shows up as two
-elements.  Fields are declared with the types the jobs need:
+A log document is parsed once, as the first of two elements of a JSON array; the
+second is a fixed end mark.  Spark's JSON reader stops after the first complete
+value, so ``{}{}``, ``{"a":1}x`` or ``{}] x`` would otherwise parse as one object;
+inside the array, text after the document is a syntax error, a third element, or
+hides the end mark.  Fields are declared with the types the jobs need:
 
 * ``ts`` as text, so that a quoted digit string survives and a JSON number
   reads as its digits;
@@ -35,16 +35,20 @@ DOCUMENT_TYPE = (
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+END_MARK = "end of document"
+
+
 def parse_document(text: Column | str) -> Column:
-    """The document parsed inside a one-element array (see module docstring)."""
-    wrapped = F.concat(F.lit("["), col_of(text), F.lit("]"))
+    """The document parsed inside an array, before the end mark (see module docstring)."""
+    wrapped = F.concat(F.lit("["), col_of(text), F.lit(f',{{"start":"{END_MARK}"}}]'))
     return F.from_json(wrapped, DOCUMENT_TYPE, STRICT_JSON)
 
 
 def is_one_object(parsed: Column | str) -> Column:
-    """True when the parsed array holds exactly one JSON object."""
+    """True when the parsed array holds exactly one JSON object and the end mark."""
     parsed = col_of(parsed)
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull(), F.lit(False))
+    ended = F.get(parsed, 1).getField("start") == END_MARK
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & ended, F.lit(False))
 
 
 def page_is_not_object(text: Column | str, page: Column | str) -> Column:
@@ -68,7 +72,7 @@ def json_get_long(text_value: Column | str) -> Column:
     of the 64-bit range give null.
     """
     v = col_of(text_value)
-    return F.when(v.rlike("^-?[0-9]+$"), v.try_cast("long"))
+    return F.when(v.rlike(r"^-?[0-9]+\z"), v.try_cast("long"))
 
 
 def event_millis(ts_text: Column | str) -> Column:
@@ -84,8 +88,8 @@ def put_fields(text: Column | str, fields: dict[str, Column]) -> Column:
     its value at any depth (nested objects, lists, Unicode text), then the new
     members are added and the map is rendered back to JSON text.
     """
-    doc = col_of(text)
-    members = F.try_variant_get(F.try_parse_json(doc), "$", "map<string,variant>")
+    doc = _one_line(text)
+    members = F.try_variant_get(_exact_variant(doc), "$", "map<string,variant>")
     names = F.array(*[F.lit(n) for n in fields])
     kept = F.map_filter(members, lambda k, _v: ~F.array_contains(names, k))
     added = F.create_map(
@@ -109,5 +113,23 @@ def _appended_fields(doc: Column, fields: dict[str, Column]) -> Column:
 
 
 def serialize(text: Column | str) -> Column:
-    """Render a JSON document back to compact JSON text, all members kept."""
-    return F.to_json(F.try_parse_json(col_of(text)))
+    """Render a JSON document on one line, all members kept.
+
+    The text is compact unless a member can only be kept as written.
+    """
+    doc = _one_line(text)
+    as_written = F.when(is_one_object(parse_document(doc)), F.trim(doc))
+    return F.coalesce(F.to_json(_exact_variant(doc)), as_written)
+
+
+def _one_line(text: Column | str) -> Column:
+    """The JSON text without line breaks, which can only stand between members."""
+    return F.regexp_replace(col_of(text), r"[\r\n]+", " ")
+
+
+def _exact_variant(doc: Column) -> Column:
+    """The document as a variant, or null where that would change it.
+
+    A variant holds no repeated keys, and numbers of up to 38 digits.
+    """
+    return F.when(~doc.rlike("[0-9]{39}"), F.try_parse_json(doc))

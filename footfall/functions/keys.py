@@ -40,13 +40,13 @@ def ledger_key_group(key: Column | str) -> Column:
 def decimal_int(text: Column | str) -> Column:
     """Plain decimal digits as a 32-bit integer; anything else gives null."""
     t = col_of(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def decimal_long(text: Column | str) -> Column:
     """Plain decimal digits as a 64-bit integer; anything else gives null."""
     t = col_of(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
 
 
 def partition_offset_map(partition: Column | str, offset: Column | str) -> Column:

@@ -5,25 +5,9 @@ links them.  A person is a connected component, named by its smallest device
 id in code point order (Spark compares strings by their UTF-8 bytes, which
 orders them by code point).
 
-Components come from minimum-label propagation with pointer jumping, run as
-DataFrame joins and aggregations:
-
-1. every node starts with its own label;
-2. each round, a node takes the smallest label among itself and its
-   neighbours, then jumps to the label of its label (the jump halves chain
-   lengths, so long paths need few rounds);
-3. rounds stop when no label changes.
-
-Labels only decrease and stay inside the component, so at the fixed point
-every node of a component carries its minimum.  Device nodes are written
-``m<mid>`` and account nodes ``u<uid>``: every component holds a device, and
-``m`` sorts before ``u``, so the minimum label is the smallest device.
-
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute only the current round.
-Hub nodes (a device with many accounts, an account on many devices) are the
-skewed keys of the edge joins; adaptive execution splits them, and the
-minimum per node is a partial aggregate.
+The components come from :mod:`footfall.operators.components`.  Device nodes are
+written ``m<mid>`` and account nodes ``u<uid>``: every component holds a device, and
+``m`` sorts before ``u``, so the smallest node is the smallest device.
 """
 
 from __future__ import annotations
@@ -31,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.config import ensure_checkpoint_dir
+from footfall.operators.components import connected_labels
 
 DEVICE_TAG = "m"
 ACCOUNT_TAG = "u"
-MAX_ROUNDS = 64
 
 
 def device_account_edges(log: DataFrame) -> DataFrame:
@@ -56,64 +39,17 @@ def device_nodes(log: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-
-
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, label)``: the smallest node of each node's component.
-
-    ``nodes`` must include every endpoint of ``edges``.  Fails if the labels
-    have not settled after ``max_rounds`` rounds, rather than return a
-    partial answer.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    adj = _both_ways(edges).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_neighbours = adj.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        smallest = (
-            labels.unionByName(via_neighbours)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            smallest.alias("n")
-            .join(smallest.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-            .select(
-                F.col("n.node").alias("node"),
-                F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label"),
-            )
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def device_persons(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def device_persons(log: DataFrame) -> DataFrame:
     """``mid, person_id``: each device with the smallest device of its person.
 
     ``log`` holds the usable records with ``mid`` and ``uid`` columns.  A
     device with no account is its own person.
     """
-    edges = device_account_edges(log)
-    nodes = device_nodes(log).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    labels = connected_labels(nodes, edges, max_rounds)
-    devices = labels.filter(F.col("node").startswith(DEVICE_TAG))
+    labels = connected_labels(device_account_edges(log))
+    devices = device_nodes(log).join(labels, "node", "left")
     return devices.select(
         F.expr("substring(node, 2)").alias("mid"),
-        F.expr("substring(label, 2)").alias("person_id"),
+        F.expr("substring(coalesce(label, node), 2)").alias("person_id"),
     )
 
 

@@ -35,41 +35,38 @@ def _overwrite_partitions(df: DataFrame, partition_by: Sequence[str]):
     )
 
 
-FILES_PER_PARTITION = 8
+def _clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition folder together, in tasks sized by their data.
 
-
-def _clustered(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
-    """Cluster rows by ``cols`` into at most ``files`` writer tasks per value.
-
-    Clustering keeps the file count per folder bounded; spreading each
-    value over ``files`` hash buckets of the row keeps one large day from
-    landing in a single task.
+    A small folder gets one file; a large day is split over many writers.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
-    return df.repartition(*[F.col(c) for c in cols], bucket)
+    return df.hint("rebalance", *cols)
 
 
 def write_json_lines(
     lines: DataFrame,
     path: str,
     partition_by: Sequence[str] = ("dt",),
-    files: int = FILES_PER_PARTITION,
 ) -> None:
     """Text files of JSON lines, one folder per value of ``partition_by``.
 
     ``lines`` holds ``line`` and the partition columns.
     """
     cols = list(partition_by)
-    out = _clustered(lines.select(*cols, "line"), cols, files)
+    out = _clustered(lines.select(*cols, "line"), cols)
     _overwrite_partitions(out, cols).text(path)
 
 
-def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str], files: int = FILES_PER_PARTITION
-) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """A Parquet table whose written partitions replace their previous content."""
     cols = list(partition_by)
-    _overwrite_partitions(_clustered(df, cols, files), cols).parquet(path)
+    _overwrite_partitions(_clustered(df, cols), cols).parquet(path)
+
+
+def ensure_table(spark, path: str, schema: str, partition_by: Sequence[str]) -> None:
+    """Make a partitioned table readable before its first rows are written."""
+    full = ", ".join([schema, *(f"{c} string" for c in partition_by)])
+    spark.createDataFrame([], full).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def read_partitioned(spark, path: str, schema: str, partition_text: Sequence[str]) -> DataFrame:

@@ -73,7 +73,7 @@ class ChangelogWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        sinks.write_table(rows, self.path, ["batch_id"], files=1)
+        sinks.write_table(rows, self.path, ["batch_id"])
 
 
 def start_changelog(
@@ -106,7 +106,7 @@ class LateDayWriter:
             F.count(F.when(late, F.lit(1))).alias("late_devices"),
         )
         rows = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        sinks.write_table(rows, self.path, ["batch_id"], files=1)
+        sinks.write_table(rows, self.path, ["batch_id"])
 
 
 def late_day_totals(increments: DataFrame) -> DataFrame:
@@ -177,10 +177,10 @@ class FirstVisitBatchWriter:
     def write_output(self, batch: DataFrame, batch_id: int) -> None:
         found = self._tagged(batch.filter(F.col("kind") == "visit"), batch_id)
         sinks.write_table(
-            found.select(*V.VISIT_COLUMNS, *RUN_KEY), f"{self.out_dir}/first_visits", RUN_KEY, files=1
+            found.select(*V.VISIT_COLUMNS, *RUN_KEY), f"{self.out_dir}/first_visits", RUN_KEY
         )
         lines = sinks.document_lines(found, keep=RUN_KEY)
-        sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", *RUN_KEY], files=1)
+        sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", *RUN_KEY])
         bad = self._tagged(
             batch.filter((F.col("kind") == "record") & F.col("reason").isNotNull())
             .dropDuplicates(["partition", "offset"])
@@ -194,7 +194,7 @@ class FirstVisitBatchWriter:
         rows = ledger.as_ledger_rows(
             ledger.end_offsets_read(read), self.topic, self.group, F.current_timestamp()
         )
-        sinks.write_table(self._tagged(rows, batch_id), f"{self.out_dir}/ledger", RUN_KEY, files=1)
+        sinks.write_table(self._tagged(rows, batch_id), f"{self.out_dir}/ledger", RUN_KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()

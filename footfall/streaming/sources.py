@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.sources.topic import RECORD_SCHEMA, kafka_options, kafka_records
 
-# Tolerated disorder of broker append times across partitions.  A landed
-# copy of a record (same topic, partition, offset and append time) is
-# recognised while its append time is within this delay of the newest one.
+# How long after reading a record its landed copies are recognised.
 COPY_DELAY = "1 hour"
 
 
@@ -48,10 +46,14 @@ def topic_kafka_stream(
 def unique_positions(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
     """Each record position once, with bounded state.
 
-    Copies landed twice are whole-row identical, append time included, so
-    the append time joins the deduplication key and the watermark on it lets
-    the state of old positions expire.
+    Positions are forgotten ``delay`` after they were read.  The watermark is on
+    the time of reading, so no record is ever late, in whatever order partitions
+    are read.  A copy landed later than that passes; readers of the output drop it
+    with :func:`footfall.sources.topic.distinct_records`.
     """
-    return records.withWatermark("append_time", delay).dropDuplicates(
-        ["topic", "partition", "offset", "append_time"]
+    return (
+        records.withColumn("_read_at", F.current_timestamp())
+        .withWatermark("_read_at", delay)
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .drop("_read_at")
     )

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from footfall.operators import metrics, persons
+from footfall.operators import components, metrics, persons
 
 
 def _brute_components(links, devices):
@@ -66,3 +66,18 @@ def test_approx_daily_devices_close_to_exact(spark):
     assert exact.keys() == approx.keys()
     for d in exact:
         assert abs(approx[d] - exact[d]) <= 0.05 * exact[d]
+
+
+def test_long_shuffled_chain_is_one_component(spark):
+    ids = list(range(2000))
+    random.Random(3).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    labels = components.connected_labels(edges)
+    assert labels.count() == 2000
+    assert [r["label"] for r in labels.select("label").distinct().collect()] == [0]
+
+
+def test_components_ignore_loops_nulls_and_accept_no_edges(spark):
+    edges = spark.createDataFrame([(1, 1), (2, None), (4, 3), (3, 4)], "a long, b long")
+    assert sorted(map(tuple, components.connected_labels(edges).collect())) == [(3, 3), (4, 3)]
+    assert components.connected_labels(edges.limit(0)).isEmpty()

@@ -53,6 +53,9 @@ CASES = [
     (30, "", R.MALFORMED, False, None),
     (31, None, R.MALFORMED, False, None),
     (32, b"\xff\xfe{}", R.MALFORMED, False, None),
+    (35, '{"common":{"mid":"m1"},"page":{},"ts":%d}]' % TS, R.MALFORMED, False, None),
+    (36, '{"common":{"mid":"m1"},"page":{},"ts":%d}] junk {' % TS, R.MALFORMED, False, None),
+    (37, '{"common":{"mid":"m1"},"page":{},"ts":"%d\\n"}' % TS, R.BAD_TS, False, "m1"),
     (33, '{"ts":%d,"page":{"page_id":"x"},"extra":{"a":[1,2]},"common":{"uid":"9","mid":"m10"}}' % TS, None, True, "m10"),
     (34, '{"common":{"mid":"m11"},"err":{"code":1,"msg":"trace\\n\\u4e2d"},"ts":%d}' % TS, None, False, "m11"),
 ]
@@ -154,3 +157,18 @@ def test_put_fields_on_repeated_keys_appends_members(spark):
     parsed = spark.createDataFrame([(out[0],)], "t string").select(
         F.from_json("t", "struct<a:int,dt:string,hr:string>").alias("p")).first()["p"]
     assert (parsed["a"], parsed["dt"], parsed["hr"]) == (2, "D", "H")
+
+
+def test_serialize_keeps_what_a_variant_cannot_hold(spark):
+    docs = ['{"a":1,\n"a":2}', '{"n":123456789012345678901234567890123456789012}', '{"b": [1, 2]}']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, doc string")
+    got = [r["json"] for r in df.orderBy("i").select(J.serialize("doc").alias("json")).collect()]
+    assert got == ['{"a":1, "a":2}', docs[1], '{"b":[1,2]}']
+
+
+def test_put_fields_gives_one_line_and_keeps_long_numbers(spark):
+    doc = '{"n":123456789012345678901234567890123456789012,\r\n"n":1}'
+    df = spark.createDataFrame([(doc,)], "doc string")
+    line = df.select(J.put_fields("doc", {"dt": F.lit("2024-03-01")}).alias("line")).first()["line"]
+    assert "\n" not in line and "\r" not in line
+    assert "123456789012345678901234567890123456789012" in line and '"dt":"2024-03-01"' in line

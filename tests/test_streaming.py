@@ -167,3 +167,38 @@ def test_new_checkpoint_does_not_replace_earlier_run(spark, landing):
     runs = spark.read.parquet(f"{out}/first_visits").select("run").distinct().count()
     assert runs == 2
     assert SJ.read_job_visits(spark, out).count() == 2 * first
+
+
+def _landed(spark, groups, start):
+    """Land groups of ``(partition, offset, hour, text)`` one after the other, running ``start`` after each."""
+    source = tempfile.mkdtemp(prefix="stream-", dir="/tmp") + "/source"
+    at = dt.datetime(2024, 3, 1)
+    batches = [
+        spark.createDataFrame(
+            [("ODS_BASE_LOG", p, o, at + dt.timedelta(hours=h), None, text.encode()) for p, o, h, text in rows],
+            RECORD_SCHEMA,
+        )
+        for rows in groups
+    ]
+    _run(spark, source, batches, start)
+
+
+def test_partitions_read_one_after_the_other_lose_nothing(spark):
+    out = tempfile.mkdtemp(prefix="entries-", dir="/tmp")
+    one, other = ([(p, o, 5 * o, _doc(f"m{p}{o}", T0 + o)) for o in range(10)] for p in (0, 1))
+    _landed(spark, [one, other + other[:3]], lambda records: SJ.start_parquet_sink(
+        SV.session_entry_stream(records), f"{out}/rows", f"{out}/ck", NOW))
+    rows = spark.read.parquet(f"{out}/rows").select("partition", "offset").collect()
+    assert sorted(map(tuple, rows)) == [(p, o) for p in (0, 1) for o in range(10)]
+
+
+def test_a_fast_clock_does_not_silence_later_visits(spark):
+    out = tempfile.mkdtemp(prefix="ttl-", dir="/tmp")
+    hour = DAY // 24
+    _landed(spark, [
+        [(0, 1, 0, _doc("fast", T0 + 5 * DAY))],
+        [(0, 2, 1, _doc("a", T0 + hour)), (0, 3, 72, _doc("b", T0 + 3 * DAY))],
+        [(0, 4, 73, _doc("c", T0 + 3 * DAY + hour)), (0, 5, 74, _doc("late", T0))],
+    ], lambda records: SJ.start_parquet_sink(
+        SV.ttl_first_visit_stream(records), f"{out}/rows", f"{out}/ck", NOW))
+    assert {r["mid"] for r in spark.read.parquet(f"{out}/rows").collect()} == {"fast", "a", "b", "c"}
