@@ -9,8 +9,9 @@ Pairs stay few because every bucket first links its members only to its smallest
 one, a star.  Candidates are confirmed on their full shingle sets, and confirmed
 links are merged into components.  A bucket that still holds several components
 could hide a link between two members of which neither is the centre; such
-buckets are compared whole, in blocks of bounded size, by their sketches, and
-only pairs across components that look similar enough are confirmed.
+buckets are compared whole, in blocks of bounded size.  Members of different
+components that look alike by their sketches are confirmed on the spot, and only
+links that join components leave the block.
 
 Defined cases: texts are compared by their set of shingles, so repeated rows and
 texts with equal sets fall together; a text of fewer than 5 words has its whole
@@ -107,13 +108,16 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["set_key", "shingles"])
 
 
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= LINK_PERCENT * (len(one) + len(other) - shared)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for one, other in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-            one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * shared >= LINK_PERCENT * (len(one) + len(other) - shared))
+            keep.append(_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -124,12 +128,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long")
 
 
-def _block_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Members of one block that look similar but lie in different components."""
-    keys, groups, parts = (block[c].to_numpy() for c in ("set_key", "label", "part"))
+def _block_links(block: pa.Table) -> tuple[list[int], list[int]]:
+    """Links that join different components within one block."""
+    keys, parts = block["set_key"].to_numpy(), block["part"].to_numpy()
+    groups = np.array(block["label"].to_pylist(), np.int64)
     low, high, band = (block[c][0].as_py() for c in ("low", "high", "band"))
     sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(-1, BINS)
-    found = []
+    sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
+    a, b = [], []
     for i in np.flatnonzero(parts == low):
         others = np.flatnonzero((groups != groups[i]) & (parts == high) & ((keys > keys[i]) | (low != high)))
         same = sketches[others] == sketches[i]
@@ -137,22 +143,25 @@ def _block_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         others, same = others[close], same[close]
         # A pair meets in every band it shares; it counts in the first one only.
         first = same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
-        found.append(np.stack((np.full(first.sum(), keys[i]), keys[others[first]])))
-    found = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-    return found.min(0), found.max(0)
+        for other in others[first]:
+            if groups[other] != groups[i] and _similar(sets[i], sets[other]):
+                a.append(int(keys[i]))
+                b.append(int(keys[other]))
+                groups[groups == groups[other]] = groups[i]
+    return a, b
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply ``_block_pairs`` to each run of rows with the same block; blocks come in order."""
+    """Apply ``_block_links`` to each run of rows with the same block; blocks come in order."""
     held: list[pa.RecordBatch] = []
 
     def emit(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         ids = rows["block"].to_numpy()
         starts = np.flatnonzero(np.diff(ids, prepend=ids[0] ^ 1))
         for start, end in zip(starts, [*starts[1:], len(ids)]):
-            a, b = _block_pairs(rows.slice(start, end - start))
+            a, b = _block_links(rows.slice(start, end - start))
             if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     for batch in batches:
         if batch.num_rows == 0:
@@ -170,24 +179,23 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from emit(pa.Table.from_batches(held))
 
 
-def _remaining_pairs(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Similar pairs across components within buckets of three or more sets."""
+def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links across components within buckets of three or more sets."""
     placed = (
         members.filter("members > 2").join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
         .withColumn("label", F.coalesce("label", "set_key"))
     )
     open_buckets = placed.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-    placed = placed.join(open_buckets.filter("x != y").select("bucket"), "bucket").join(sketches, "set_key")
+    placed = placed.join(open_buckets.filter("x != y").select("bucket"), "bucket").join(sets, "set_key")
     parts = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
     blocks = (
         placed.withColumn("part", F.pmod(F.hash("set_key"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
         .withColumn("block", F.xxhash64("bucket", "low", "high"))
-        .select("block", "low", "high", "part", "band", "set_key", "label", "sketch")
+        .select("block", "low", "high", "part", "band", "set_key", "label", "sketch", "shingles")
     )
-    pairs = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_across, "a long, b long")
-    return pairs.distinct()
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_across, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -220,9 +228,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = members.filter("set_key != centre").select(F.col("centre").alias("a"), F.col("set_key").alias("b"))
     links = written(_confirmed(stars.distinct(), whole), "links")
     labels = connected_labels(links)
-    rest = written(_confirmed(
-        _remaining_pairs(members, labels, sets.select("set_key", "sketch")), whole
-    ), "links")
+    rest = written(_remaining_links(members, labels, sets.select("set_key", "sketch").join(whole, "set_key")), "links")
     if not rest.isEmpty():
         labels = connected_labels(links.unionByName(rest))
 
