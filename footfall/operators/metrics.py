@@ -125,3 +125,34 @@ def late_devices_by_day(winners: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("devices"),
         F.count(F.when(late, F.lit(1))).alias("late_devices"),
     )
+
+
+RETENTION_DAYS = (1, 7, 30)
+
+
+def retention(pairs: DataFrame) -> DataFrame:
+    """``dt, devices`` and the share of a day's devices active again 1, 7 and 30 days later.
+
+    ``pairs`` holds distinct ``day`` (a date) and ``member`` rows.  A share is
+    null where the later day has no devices at all.  Every activity credits the
+    earlier days it follows, so one join on day and device gives all shares.
+    """
+    gaps = F.explode(F.array(*map(F.lit, RETENTION_DAYS))).alias("gap")
+    days = pairs.groupBy("day").agg(F.count("*").alias("devices"))
+
+    def credited(df: DataFrame, *columns: str) -> DataFrame:
+        return df.select("day", *columns, gaps).withColumn("day", F.date_sub("day", F.col("gap")))
+
+    def per_gap(name: str) -> list:
+        return [F.count(F.when(F.col("gap") == gap, 1)).alias(f"{name}_{gap}d") for gap in RETENTION_DAYS]
+
+    back = pairs.join(credited(pairs, "member"), ["day", "member"]).groupBy("day").agg(*per_gap("back"))
+    known = credited(days).groupBy("day").agg(*per_gap("known"))
+    shares = [
+        F.when(F.col(f"known_{gap}d") > 0, F.coalesce(f"back_{gap}d", F.lit(0)) / F.col("devices")).alias(f"share_{gap}d")
+        for gap in RETENTION_DAYS
+    ]
+    return (
+        days.join(back, "day", "left").join(known, "day", "left")
+        .select(F.date_format("day", "yyyy-MM-dd").alias("dt"), "devices", *shares)
+    )

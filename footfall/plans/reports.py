@@ -444,3 +444,12 @@ def consumer_lag(
 def duplicate_deliveries(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Values stored at more than one offset of a partition."""
     return positions.duplicate_deliveries(Tables(spark, folder).topic(topic))
+
+
+def dau_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention per day over the live and the archived visitor sets together."""
+    sets = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("visitor_sets", "visitor_archive")]
+    stored = sets[0].select("set_key", "member").unionByName(sets[1].select("set_key", "member"))
+    stored = stored.filter(F.col("set_key").rlike(r"^dau[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
+    pairs = stored.select(F.substring("set_key", 4, 10).try_cast("date").alias("day"), "member")
+    return metrics.retention(pairs.filter("day IS NOT NULL").distinct())
