@@ -9,11 +9,11 @@ plain partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import day_of_visitor_set_key
-from footfall.functions.time import utc_day_of_timestamp
+from footfall.functions.time import day_text, utc_day_of_timestamp
 
 # Relative standard deviation of the HyperLogLog++ sketch behind approximate
 # daily counts: about 2**14 registers per day, a few kilobytes per group.
@@ -156,3 +156,74 @@ def retention(pairs: DataFrame) -> DataFrame:
         days.join(back, "day", "left").join(known, "day", "left")
         .select(F.date_format("day", "yyyy-MM-dd").alias("dt"), "devices", *shares)
     )
+
+
+ROLLING_SPANS = (7, 30)
+
+
+def rolling_devices(pairs: DataFrame, spans: tuple[int, ...] = ROLLING_SPANS) -> DataFrame:
+    """``dt`` and ``devices_<n>d``: distinct devices of the ``n`` calendar days ending with each day.
+
+    ``pairs`` holds distinct ``day`` (a date) and ``member`` rows.  An activity
+    counts from its day until the span ends or the device's next activity takes
+    over, so each adds one and takes one away, and running sums over the
+    calendar give every count.  No row is copied per day of a span.
+    """
+    following = F.lead("day").over(Window.partitionBy("member").orderBy("day"))
+    zeros = {f"devices_{n}d": 0 for n in spans}
+
+    def change(at, active: int = 0, **counts: int):
+        values = {**zeros, **counts}
+        return F.struct(at.alias("at"), F.lit(active).alias("active"), *(F.lit(v).alias(k) for k, v in values.items()))
+
+    begins = change(F.col("day"), 1, **{name: 1 for name in zeros})
+    ends = [change(F.least(F.date_add("day", n), "following"), **{f"devices_{n}d": -1}) for n in spans]
+    changes = pairs.withColumn("following", following).select(F.inline(F.array(begins, *ends)))
+    per_date = changes.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("active", *zeros)))
+    # One row per calendar date is left, so a single ordered pass is enough.
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_date.select("at", "active", *(F.sum(c).over(so_far).alias(c) for c in zeros))
+    return totals.filter("active > 0").select(F.date_format("at", "yyyy-MM-dd").alias("dt"), *zeros)
+
+
+HOUR_MS = 3_600_000
+
+
+def sessions(views: DataFrame) -> DataFrame:
+    """``dt, sessions, views, single_page`` from page views ``mid, ts_ms, starts``.
+
+    A view that ``starts`` opens a session of its device, which also holds the
+    device's later views up to its next start; at equal times starts come first.
+    Views before a device's first start belong to none.
+
+    Views are ordered within one hour of one device only.  Each hour then hands
+    the views before its first start to the device's latest earlier start, so a
+    device that sends a large share of all views is never sorted in one task.
+    """
+    moments = views.groupBy("mid", F.expr(f"ts_ms div {HOUR_MS}").alias("hour"), "ts_ms").agg(
+        F.count_if("starts").alias("started"), F.count_if(~F.col("starts")).alias("others")
+    )
+    in_hour = Window.partitionBy("mid", "hour").orderBy("ts_ms")
+    opened = F.count_if(F.col("started") > 0).over(in_hour)
+    runs = moments.withColumn("run", opened).groupBy("mid", "hour", "run").agg(
+        F.sum("started").alias("started"), F.sum("others").alias("others")
+    )
+    in_session = F.when(F.col("run") > 0, F.col("others")).otherwise(0)
+    hours = runs.groupBy("mid", "hour").agg(
+        F.sum("started").alias("started"),
+        F.sum(F.col("started") + in_session).alias("views"),
+        # Of starts at one moment, all but the last have no other view.
+        F.sum(F.when(F.col("run") > 0, F.col("started") - (F.col("others") > 0).cast("int")).otherwise(0)).alias("single"),
+        (F.max_by("others", "run") == 0).alias("last_is_single"),
+        F.sum(F.when(F.col("run") == 0, F.col("others")).otherwise(0)).alias("before"),
+    )
+    by_hour = Window.partitionBy("mid").orderBy("hour")
+    hours = hours.withColumn("passed", F.sum("before").over(by_hour))
+    later = by_hour.rowsBetween(1, Window.unboundedFollowing)
+    until = F.coalesce(F.min(F.when(F.col("started") > 0, F.col("passed"))).over(later), F.max("passed").over(later), "passed")
+    carried = hours.withColumn("carried", until - F.col("passed")).filter("started > 0")
+    return carried.groupBy(day_text(F.col("hour") * HOUR_MS).alias("dt")).agg(
+        F.sum("started").alias("sessions"),
+        F.sum(F.col("views") + F.col("carried")).alias("views"),
+        F.sum(F.col("single") - (F.col("last_is_single") & (F.col("carried") > 0)).cast("int")).alias("single_page"),
+    )

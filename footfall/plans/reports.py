@@ -446,10 +446,30 @@ def duplicate_deliveries(spark: SparkSession, folder: str, topic: str = DEFAULT_
     return positions.duplicate_deliveries(Tables(spark, folder).topic(topic))
 
 
-def dau_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention per day over the live and the archived visitor sets together."""
+def _stored_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ``day, member`` of the live and the archived visitor sets; other keys are ignored."""
     sets = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("visitor_sets", "visitor_archive")]
     stored = sets[0].select("set_key", "member").unionByName(sets[1].select("set_key", "member"))
     stored = stored.filter(F.col("set_key").rlike(r"^dau[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
     pairs = stored.select(F.substring("set_key", 4, 10).try_cast("date").alias("day"), "member")
-    return metrics.retention(pairs.filter("day IS NOT NULL").distinct())
+    return pairs.filter("day IS NOT NULL").distinct()
+
+
+def dau_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention per day over the live and the archived visitor sets together."""
+    return metrics.retention(_stored_days(spark, folder))
+
+
+def rolling_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly active devices, for each day with a stored visitor set."""
+    return metrics.rolling_devices(_stored_days(spark, folder))
+
+
+def sessions_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Whole sessions per day, their page views, and how many had one page only.
+
+    A view sent again with the same bytes counts once.
+    """
+    seen = records.page_events(_log(Tables(spark, folder), topic)).filter(F.col("mid").isNotNull())
+    views = seen.select("mid", "ts_ms", F.col("last_page_id").isNull().alias("starts"), F.sha2("value", 256).alias("digest"))
+    return metrics.sessions(views.distinct())

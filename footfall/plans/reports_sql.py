@@ -353,7 +353,39 @@ LATE_DEVICES_BY_DAY_SQL = LOG_ROWS + """
 SELECT dt, count(*) AS devices, count(*) FILTER (WHERE append_dt > dt) AS late_devices FROM winners GROUP BY dt
 """
 
+STORED_DAYS = """WITH pairs AS (
+    SELECT DISTINCT try_cast(substr(set_key, 4) AS DATE) AS day, member
+    FROM (SELECT set_key, member FROM visitor_sets UNION ALL SELECT set_key, member FROM visitor_archive)
+    WHERE regexp_full_match(set_key, 'dau[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(substr(set_key, 4) AS DATE) IS NOT NULL
+)
+"""
+
+ROLLING_ACTIVE_DEVICES_SQL = STORED_DAYS + """
+SELECT strftime(d.day, '%Y-%m-%d') AS dt,
+    count(DISTINCT member) FILTER (WHERE p.day > d.day - 7) AS devices_7d, count(DISTINCT member) AS devices_30d
+FROM (SELECT DISTINCT day FROM pairs) d JOIN pairs p ON p.day > d.day - 30 AND p.day <= d.day GROUP BY d.day
+"""
+
+SESSIONS_BY_DAY_SQL = LOG_ROWS + """,
+seen AS (
+    SELECT DISTINCT mid, ts_ms, last_page_id IS NULL AS starts, value FROM timed WHERE has_page AND mid IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (
+        PARTITION BY mid ORDER BY ts_ms, NOT starts, value ROWS UNBOUNDED PRECEDING
+    ) AS session FROM seen
+),
+whole AS (
+    SELECT strftime(epoch_ms(min(ts_ms)), '%Y-%m-%d') AS dt, count(*) AS views
+    FROM numbered WHERE session > 0 GROUP BY mid, session
+)
+SELECT dt, count(*) AS sessions, sum(views)::BIGINT AS views, count(*) FILTER (WHERE views = 1) AS single_page
+FROM whole GROUP BY dt
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "rolling_active_devices": ROLLING_ACTIVE_DEVICES_SQL,
+    "sessions_by_day": SESSIONS_BY_DAY_SQL,
     "late_devices_by_day": LATE_DEVICES_BY_DAY_SQL,
     "device_account_components": DEVICE_ACCOUNT_COMPONENTS_SQL,
     "person_dau_by_day": PERSON_DAU_BY_DAY_SQL,

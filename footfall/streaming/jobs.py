@@ -16,11 +16,14 @@ instead of repeating.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import DEFAULT_GROUP, DEFAULT_TOPIC
+from footfall.operators import metrics, visits
 from footfall.operators import records as R
 from footfall.sources import ledger, sinks
 from footfall.streaming import visits as V
@@ -89,38 +92,35 @@ def current_from_changelog(changes: DataFrame, keys: list[str], values: list[str
     return changes.groupBy(*keys).agg(*[F.max_by(v, n).alias(v) for v in values])
 
 
-class LateDayWriter:
-    """Per batch of emitted first visits, add their day counts: devices and late ones.
+class IncrementWriter:
+    """Count each batch of emitted first visits and store the counts per batch.
 
-    Each pair is emitted once, so per-day sums over batches are the totals.
-    A pair is late when its first entry was appended on a later UTC day.
+    Each pair is emitted once, so sums over batches are the totals.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, counts: Callable[[DataFrame], DataFrame]):
+        self.path, self.counts = path, counts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.to_date(F.col("append_time")) > F.to_date("dt")
-        counts = batch.groupBy("dt").agg(
-            F.count(F.lit(1)).alias("devices"),
-            F.count(F.when(late, F.lit(1))).alias("late_devices"),
-        )
-        rows = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = self.counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         sinks.write_table(rows, self.path, ["batch_id"])
 
 
-def late_day_totals(increments: DataFrame) -> DataFrame:
-    """``dt, devices, late_devices`` summed over every batch's increments."""
-    return increments.groupBy("dt").agg(
-        F.sum("devices").cast("bigint").alias("devices"),
-        F.sum("late_devices").cast("bigint").alias("late_devices"),
-    )
+def totals(increments: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``values`` summed over every batch's increments."""
+    return increments.groupBy(*keys).agg(*(F.sum(v).cast("bigint").alias(v) for v in values))
 
 
 def start_late_data(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Daily devices and late devices, kept per batch as the keyed first visits arrive."""
-    winners = V.keyed_first_visit_stream(records)
-    return _start(winners, checkpoint, trigger).foreachBatch(LateDayWriter(path)).start()
+    writer = IncrementWriter(path, metrics.late_devices_by_day)
+    return _start(V.keyed_first_visit_stream(records), checkpoint, trigger, "update").foreachBatch(writer).start()
+
+
+def start_hourly_first_visits(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """First visits per day and hour, kept per batch; a counted device never changes its hour."""
+    writer = IncrementWriter(path, metrics.dau_by_hour)
+    return _start(V.keyed_first_visit_stream(records), checkpoint, trigger, "update").foreachBatch(writer).start()
 
 
 # The daily-device job ------------------------------------------------------
