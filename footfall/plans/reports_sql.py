@@ -383,7 +383,19 @@ SELECT dt, count(*) AS sessions, sum(views)::BIGINT AS views, count(*) FILTER (W
 FROM whole GROUP BY dt
 """
 
+QUARANTINED_RECORDS = """
+    SELECT DISTINCT 'ODS_BASE_LOG' AS topic, "partition", "offset", append_time, value FROM quarantined_logs
+"""
+
+QUARANTINE_REPLAY_SQL = log_rows_sql(QUARANTINED_RECORDS) + f"""
+SELECT {VISIT_COLUMNS} FROM winners w WHERE NOT EXISTS (
+    SELECT 1 FROM (FROM visitor_sets UNION ALL FROM visitor_archive) v
+    WHERE v.set_key = 'dau' || w.dt AND v.member = w.mid
+)
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "quarantine_replay": QUARANTINE_REPLAY_SQL,
     "rolling_active_devices": ROLLING_ACTIVE_DEVICES_SQL,
     "sessions_by_day": SESSIONS_BY_DAY_SQL,
     "late_devices_by_day": LATE_DEVICES_BY_DAY_SQL,

@@ -18,11 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import DEFAULT_GROUP, DEFAULT_TOPIC
+from footfall.config import parsed_once
+from footfall.functions.keys import visitor_set_key
 from footfall.operators import metrics, visits
 from footfall.operators import records as R
 from footfall.sources import ledger, sinks
@@ -31,6 +34,7 @@ from footfall.streaming import visits as V
 PROCESSING_TIME = {"processingTime": "5 seconds"}
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 VISIT_DATA = "dt string, hr string, mid string, ts_ms bigint, partition int, offset bigint"
+LEDGER_DATA = "ledger_key string, partition_field string, offset_value string, committed_at timestamp"
 RUN_KEY = ["run", "batch_id"]
 
 
@@ -137,10 +141,15 @@ class FirstVisitBatchWriter:
        lines of the whole document with ``dt`` and ``hr`` set, to
        ``visits/dt=<day>/run=<id>/batch_id=<n>``;
     2. rejected records go to ``quarantine/run=<id>/batch_id=<n>``;
-    3. only then one ledger write per partition read goes to
+    3. the emitted pairs go to ``visitor_sets/run=<id>/batch_id=<n>``;
+    4. only then one ledger write per partition read goes to
        ``ledger/run=<id>/batch_id=<n>``: the highest offset read plus one.
 
-    A crash before step 3 replays the batch, which rewrites the same folders.
+    A crash before step 4 replays the batch, which rewrites the same folders.
+    If the checkpoint is lost as well, the batch has no ledger write: it does
+    not count as emitted, and the next run reads its records again.
+    ``seen`` holds ``dt, mid`` pairs that earlier runs emitted; they are not
+    emitted again.
     ``run`` is the query id kept in the checkpoint: the same across restarts
     on one checkpoint, new for a new checkpoint, whose batch numbers start
     again at 0 and must not replace the earlier run's batches.
@@ -152,11 +161,13 @@ class FirstVisitBatchWriter:
         topic: str = DEFAULT_TOPIC,
         group: str = DEFAULT_GROUP,
         checkpoint: str | None = None,
+        seen: DataFrame | None = None,
     ):
         self.out_dir = out_dir.rstrip("/")
         self.topic = topic
         self.group = group
         self.checkpoint = checkpoint
+        self.seen = seen
         self._run: str | None = None
 
     def run_id(self, spark) -> str:
@@ -164,8 +175,7 @@ class FirstVisitBatchWriter:
         if self._run is None:
             if not self.checkpoint:
                 raise ValueError("the writer needs the query's checkpoint folder")
-            meta = spark.read.json(f"{self.checkpoint.rstrip('/')}/metadata").first()
-            self._run = meta["id"]
+            self._run = run_of_checkpoint(spark, self.checkpoint)
         return self._run
 
     def _tagged(self, df: DataFrame, batch_id: int) -> DataFrame:
@@ -175,12 +185,20 @@ class FirstVisitBatchWriter:
         })
 
     def write_output(self, batch: DataFrame, batch_id: int) -> None:
-        found = self._tagged(batch.filter(F.col("kind") == "visit"), batch_id)
-        sinks.write_table(
-            found.select(*V.VISIT_COLUMNS, *RUN_KEY), f"{self.out_dir}/first_visits", RUN_KEY
-        )
-        lines = sinks.document_lines(found, keep=RUN_KEY)
-        sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", *RUN_KEY])
+        found = batch.filter(F.col("kind") == "visit")
+        if self.seen is not None:
+            found = visits.new_visits(found, self.seen)
+        found = self._tagged(found, batch_id).persist()
+        try:
+            sinks.write_table(
+                found.select(*V.VISIT_COLUMNS, *RUN_KEY), f"{self.out_dir}/first_visits", RUN_KEY
+            )
+            lines = sinks.document_lines(found, keep=RUN_KEY)
+            sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", *RUN_KEY])
+            pairs = found.select(visitor_set_key("dt").alias("set_key"), F.col("mid").alias("member"), *RUN_KEY)
+            sinks.write_table(pairs, f"{self.out_dir}/visitor_sets", RUN_KEY)
+        finally:
+            found.unpersist()
         bad = self._tagged(
             batch.filter((F.col("kind") == "record") & F.col("reason").isNotNull())
             .dropDuplicates(["partition", "offset"])
@@ -205,6 +223,48 @@ class FirstVisitBatchWriter:
             kept.unpersist()
 
 
+def run_of_checkpoint(spark, checkpoint: str) -> str | None:
+    """The query id in a checkpoint's metadata file, None where no query has started yet."""
+    try:
+        found = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found and found["id"]
+
+
+class _EarlierRuns:
+    """What the runs of a job other than ``run`` saved in its output folder.
+
+    A run that restarts on its checkpoint leaves out its own writes: it may have
+    to replay its last batch, and must then read and emit the same rows again.
+    """
+
+    def __init__(self, spark, out_dir: str, run: str | None):
+        def saved(name: str, schema: str) -> DataFrame:
+            sinks.ensure_table(spark, f"{out_dir}/{name}", schema, RUN_KEY)
+            rows = sinks.read_partitioned(spark, f"{out_dir}/{name}", schema, RUN_KEY)
+            return rows.filter(~F.col("run").eqNullSafe(F.lit(run)))
+
+        self.ledger = saved("ledger", LEDGER_DATA)
+        self.sets = saved("visitor_sets", "set_key string, member string")
+
+    def next_offsets(self, commits: DataFrame | None, topic: str, group: str) -> DataFrame:
+        """``partition, next_offset``: one row per partition of the topic."""
+        writes = self.ledger.select(*ledger.LEDGER_COLUMNS)
+        if commits is not None:
+            writes = ledger.upsert(commits, writes)
+        return parsed_once(ledger.group_offsets(ledger.ledger_writes(writes), topic, group))
+
+    def pairs(self, visitor_sets: DataFrame | None) -> DataFrame:
+        """``dt, mid`` pairs in the sets, with those of batches whose offsets were saved."""
+        sets = self.sets.join(self.ledger.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi").select("set_key", "member")
+        if visitor_sets is not None:
+            sets = sets.unionByName(visitor_sets.select("set_key", "member"))
+        return visits.stored_visitor_pairs(sets)
+
+
 def dau_detail_rows(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """The daily-device job's stream: first visits and every record read, tagged by kind.
 
@@ -233,22 +293,36 @@ def start_dau_detail(
     tz: str = "UTC",
     trigger: dict | None = None,
     writer: FirstVisitBatchWriter | None = None,
+    commits: DataFrame | None = None,
+    visitor_sets: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the daily-device job: first visits per day as JSON lines, quarantine, ledger.
 
     Restarting with the same ``checkpoint`` resumes where the last committed
-    batch ended, with the per-day device state as it was then.
+    batch ended, with the per-day device state as it was then.  A new
+    checkpoint continues from the ledger and the visitor sets that earlier runs
+    saved in ``out_dir``, so no device-day is emitted twice.
+
+    ``commits`` and ``visitor_sets`` are a ledger and sets from before the
+    first run.  With ``commits``, partitions that no ledger names are not read;
+    without, they are read from their first record.
     """
+    spark = records.sparkSession
     w = writer or FirstVisitBatchWriter(out_dir, topic, group)
     w.checkpoint = w.checkpoint or checkpoint
+    before = _EarlierRuns(spark, w.out_dir, run_of_checkpoint(spark, checkpoint))
+    w.seen = before.pairs(visitor_sets)
+    starts = before.next_offsets(commits, topic, group)
+    records = records.join(starts, "partition", "left" if commits is None else "inner")
+    records = records.filter(F.col("offset") >= F.coalesce("next_offset", F.lit(0))).drop("next_offset")
     return _start(dau_detail_rows(records, tz), checkpoint, trigger, name=None).foreachBatch(w).start()
 
 
 def read_job_visits(spark, out_dir: str) -> DataFrame:
-    """First visits written by the daily-device job, every batch."""
-    return sinks.read_partitioned(
-        spark, f"{out_dir.rstrip('/')}/first_visits", VISIT_DATA, RUN_KEY
-    ).select(*V.VISIT_COLUMNS)
+    """First visits written by the daily-device job, of every batch whose offsets were saved."""
+    found = sinks.read_partitioned(spark, f"{out_dir.rstrip('/')}/first_visits", VISIT_DATA, RUN_KEY)
+    saved = sinks.read_partitioned(spark, f"{out_dir.rstrip('/')}/ledger", LEDGER_DATA, RUN_KEY)
+    return found.join(saved.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi").select(*V.VISIT_COLUMNS)
 
 
 def read_job_ledger(spark, out_dir: str) -> DataFrame:
@@ -256,6 +330,6 @@ def read_job_ledger(spark, out_dir: str) -> DataFrame:
     return sinks.read_partitioned(
         spark,
         f"{out_dir.rstrip('/')}/ledger",
-        "ledger_key string, partition_field string, offset_value string, committed_at timestamp",
+        LEDGER_DATA,
         RUN_KEY,
     )

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_logs", "offset_commits", "visitor_sets", "visitor_archive")
+TABLES = ("raw_logs", "offset_commits", "visitor_sets", "visitor_archive", "quarantined_logs")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:

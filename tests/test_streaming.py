@@ -154,19 +154,21 @@ def test_crash_between_output_and_offsets_neither_loses_nor_repeats(spark, landi
     assert lines == 4
 
 
-def test_new_checkpoint_does_not_replace_earlier_run(spark, landing):
+def test_new_checkpoint_continues_from_ledger_and_sets(spark, landing):
     base, source, batches = landing
     out = f"{base}/job"
     batches[0].write.mode("append").parquet(source)
     stream = SS.topic_file_stream(spark, source, "ODS_BASE_LOG", max_files_per_trigger=None)
     SJ.start_dau_detail(stream, out, f"{base}/ck-a", trigger=NOW).awaitTermination()
     first = SJ.read_job_visits(spark, out).count()
-    # A second query on a fresh checkpoint numbers its batches from 0 again.
+    # A second query on a fresh checkpoint numbers its batches from 0 again, and reads on where the first ended.
+    batches[1].write.mode("append").parquet(source)
     stream = SS.topic_file_stream(spark, source, "ODS_BASE_LOG")
     SJ.start_dau_detail(stream, out, f"{base}/ck-b", trigger=NOW).awaitTermination()
     runs = spark.read.parquet(f"{out}/first_visits").select("run").distinct().count()
     assert runs == 2
-    assert SJ.read_job_visits(spark, out).count() == 2 * first
+    pairs = [(r["dt"], r["mid"]) for r in SJ.read_job_visits(spark, out).collect()]
+    assert first == 1 and sorted(pairs) == [("2024-02-27", "a"), ("2024-03-01", "a"), ("2024-03-01", "b")]
 
 
 def _landed(spark, groups, start):
