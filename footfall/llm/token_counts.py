@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from footfall.llm.bpe import SpeculativeBpe, encoder
+from footfall.llm.bpe import TOGETHER, SpeculativeBpe, encoder
 
 # Characters of a leaf: at least this many, then up to the next white space.
 LEAF_CHARS = 256
@@ -111,7 +111,9 @@ def counted_edits(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(vocabulary)
-        for batch in batches:
+        # Pieces are learnt just before the texts that need them, while the encoder still remembers them.
+        parts = (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER))
+        for batch in parts:
             bpe.learn_texts(batch.column("text"))
             rows = []
             for text, edits in zip(batch.column("text"), batch.column("edits")):
