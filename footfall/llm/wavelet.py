@@ -34,6 +34,9 @@ SHARD_IDS = 1 << 20
 RANGES = 400
 # Words whose ids one worker remembers.
 REMEMBERED = 500_000
+# New words are encoded in runs of this many, with a mark between them that is one token.
+RUN = 1000
+MARK = "\x01"
 _HEADER = struct.Struct("<4sIQ")
 _BLOCK = 512
 
@@ -138,21 +141,41 @@ class WordTokenizer:
         self.digits = (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length()
         self.dtype = np.dtype(np.uint16 if self.digits <= 16 else np.uint32)
         self.known: dict[str, bytes] = {}
+        self.mark = self._ids([MARK])[0]
+        if len(self.mark) != 1:
+            raise ValueError(f"the vocabulary has no single token for {MARK!r}")
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(code.ids, self.dtype) for code in codes]
+
+    def _learn(self, words: set[str]) -> None:
+        marked = [word for word in words if MARK in word]
+        self.known.update((word, ids.tobytes()) for word, ids in zip(marked, self._ids(marked)))
+        plain = list(words.difference(marked))
+        runs = [plain[at:at + RUN] for at in range(0, len(plain), RUN)]
+        for run, ids in zip(runs, self._ids([f" {MARK} ".join(run) for run in runs])):
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
+            starts = np.concatenate(([0], ends[:-1] + 1))
+            data, size = ids.tobytes(), self.dtype.itemsize
+            self.known.update(
+                (word, data[a:b]) for word, a, b in zip(run, (starts * size).tolist(), (ends * size).tolist(), strict=True)
+            )
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers; every different word is encoded once."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, self.dtype).tobytes()
+        self._learn(set().union(*words) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker and file."""
+    # Spark runs a task on every core, so threads of the tokenizer would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
