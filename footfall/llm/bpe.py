@@ -37,6 +37,9 @@ PIECES = regex.compile(
 REMEMBERED = 400_000
 # Texts encoded at once.
 TOGETHER = 200
+# Pieces of up to this many bytes are merged by looking through all their pairs.
+SHORT = 64
+_NO_MERGE = 1 << 62
 
 
 def _byte_letters() -> dict[str, int]:
@@ -62,16 +65,38 @@ class SpeculativeBpe:
             one, other = map(as_bytes, merge.split(" ") if isinstance(merge, str) else merge)
             self.merges[vocab[one], vocab[other]] = (rank, vocab[one + other])
         self.vocab = vocab
-        self.longest = [0] * 256
+        # Rank and result of a merge in one integer, so that the smallest is the earliest merge.
+        self.packed = {pair: rank << 32 | both for pair, (rank, both) in self.merges.items()}
+        self.of_byte = [vocab[bytes([byte])] for byte in range(256)]
+        # The longest entry that begins with each three bytes; all others have two bytes at most.
+        self.longest: dict[bytes, int] = {}
         for entry in vocab:
-            self.longest[entry[0]] = max(self.longest[entry[0]], len(entry))
+            if len(entry) > 2:
+                self.longest[entry[:3]] = max(self.longest.get(entry[:3], 0), len(entry))
         self.known: dict[str, tuple[int, ...]] = {}
         self.compatible: dict[int, bool] = {}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merged(self, data: bytes) -> list[int]:
         """Exact encoding: apply the earliest merge, leftmost first, until none is left."""
-        tokens = [self.vocab[data[i:i + 1]] for i in range(len(data))]
+        tokens = list(map(self.of_byte.__getitem__, data))
+        return self._merged_short(tokens) if len(tokens) <= SHORT else self._merged_long(tokens)
+
+    def _merged_short(self, tokens: list[int]) -> list[int]:
+        merge = self.packed.get
+        offers = [merge(pair, _NO_MERGE) for pair in zip(tokens, tokens[1:])]
+        while offers and (best := min(offers)) != _NO_MERGE:
+            at = offers.index(best)
+            tokens[at] = best & 0xFFFFFFFF
+            del tokens[at + 1], offers[at]
+            if at:
+                offers[at - 1] = merge((tokens[at - 1], tokens[at]), _NO_MERGE)
+            if at < len(offers):
+                offers[at] = merge((tokens[at], tokens[at + 1]), _NO_MERGE)
+        return tokens
+
+    def _merged_long(self, tokens: list[int]) -> list[int]:
+        """The same with a queue of merges, so that time grows little faster than length."""
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         merges, queue = self.merges, []
 
@@ -101,13 +126,13 @@ class SpeculativeBpe:
 
     def proposed(self, data: bytes) -> list[int]:
         """The longest vocabulary entry at each position."""
-        tokens, at = [], 0
+        tokens, at, vocab, longest = [], 0, self.vocab.get, self.longest.get
         while at < len(data):
-            length = min(self.longest[data[at]], len(data) - at)
-            while (token := self.vocab.get(data[at:at + length])) is None:
-                length -= 1
+            entry = data[at:at + longest(data[at:at + 3], 2)]
+            while (token := vocab(entry)) is None:
+                entry = entry[:-1]
             tokens.append(token)
-            at += length
+            at += len(entry)
         return tokens
 
     def _judged(self, pairs: np.ndarray) -> np.ndarray:
@@ -154,12 +179,6 @@ class SpeculativeBpe:
             for piece in ([part] if part in self.special else PIECES.findall(part))
         ]
 
-    def learn_texts(self, texts: pa.Array) -> None:
-        """Learn the pieces of a string column ahead, many texts at a time."""
-        for start in range(0, len(texts), TOGETHER):
-            found = map(self.pieces, texts[start:start + TOGETHER].fill_null("").to_pylist())
-            self.learn(set().union(*found).difference(self.special))
-
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Token ids of each text; new pieces of many texts are learnt together."""
         cut = [self.pieces(text) for text in texts]
@@ -170,6 +189,15 @@ class SpeculativeBpe:
             else:
                 yield list(chain.from_iterable(map(self.known.__getitem__, pieces)))
 
+    def counts(self, texts: list[str]) -> list[int]:
+        """How many tokens each text has."""
+        cut = [self.pieces(text) for text in texts]
+        self.learn(set().union(*cut).difference(self.special))
+        one = dict.fromkeys(self.special, (0,))
+        if one and any(not one.keys().isdisjoint(pieces) for pieces in cut):
+            return [sum(len(one.get(p) or self.known[p]) for p in pieces) for pieces in cut]
+        return [sum(map(len, map(self.known.__getitem__, pieces))) for pieces in cut]
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.values.__getitem__, ids)).decode("utf-8", "replace")

@@ -14,6 +14,7 @@ text count as none.  Counts equal those of encoding the whole edited text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -27,22 +28,38 @@ _LEAVES = regex.compile(r"(?s).{%d,}?(?<=\P{White_Space})(?=\p{White_Space})|.+"
 _SPACE = regex.compile(r"\p{White_Space}")
 
 
+def segments(text: str) -> list[str]:
+    """The leaves of a text; an empty text has one empty leaf."""
+    return _LEAVES.findall(text) or [""]
+
+
 class TokenTree:
     """Segments of one text with their characters and tokens summed in a binary tree."""
 
-    def __init__(self, text: str, bpe: SpeculativeBpe):
+    def __init__(self, leaves: list[str], counts: list[int], bpe: SpeculativeBpe):
         self.bpe, self.encoded_chars = bpe, 0
-        self._build(text)
+        self._build(leaves, counts)
+
+    @classmethod
+    def of_texts(cls, texts: list[str], bpe: SpeculativeBpe) -> Iterator[TokenTree]:
+        """One tree per text; the leaves of all texts are encoded together."""
+        cut = list(map(segments, texts))
+        counts = iter(bpe.counts([leaf for leaves in cut for leaf in leaves]))
+        return (cls(leaves, list(islice(counts, len(leaves))), bpe) for leaves in cut)
 
-    def _build(self, text: str) -> None:
-        self.leaves = _LEAVES.findall(text) or [""]
+    def _build(self, leaves: list[str], counts: list[int]) -> None:
+        self.leaves = leaves
         self.first = 1 << (len(self.leaves) - 1).bit_length()  # place of the first leaf
         self.chars, self.tokens = [0] * (2 * self.first), [0] * (2 * self.first)
-        for at, (leaf, ids) in enumerate(zip(self.leaves, self.bpe.encode(self.leaves)), self.first):
-            self.chars[at], self.tokens[at] = len(leaf), len(ids)
+        self.chars[self.first:self.first + len(leaves)] = map(len, leaves)
+        self.tokens[self.first:self.first + len(leaves)] = counts
         for at in reversed(range(1, self.first)):
             self._sum(at)
-        self.encoded_chars += len(text)
+        self.encoded_chars += self.chars[1]
+
+    def _rebuild(self, text: str) -> None:
+        leaves = segments(text)
+        self._build(leaves, self.bpe.counts(leaves))
 
     def _sum(self, at: int) -> None:
         self.chars[at] = self.chars[2 * at] + self.chars[2 * at + 1]
@@ -71,7 +88,7 @@ class TokenTree:
         start = min(max(start, 0), self.chars[1])
         end = min(max(end, start), self.chars[1])
         if self.chars[1] == 0:
-            self._build(new)
+            self._rebuild(new)
             return
         low, before = self._leaf(min(start, self.chars[1] - 1))
         high, _ = self._leaf(max(end - 1, min(start, self.chars[1] - 1)))
@@ -85,7 +102,7 @@ class TokenTree:
             high += 1
             text += self.leaves[high]
         if len(text) > 16 * LEAF_CHARS + 2 * len(old):
-            self._build("".join((*self.leaves[:low], text, *self.leaves[high + 1:])))
+            self._rebuild("".join((*self.leaves[:low], text, *self.leaves[high + 1:])))
             return
         self.leaves[low:high + 1] = [text] + [""] * (high - low)
         self.encoded_chars += len(text)
@@ -93,7 +110,7 @@ class TokenTree:
         for leaf in range(low, high + 1):
             at = leaf + self.first
             self.chars[at] = len(self.leaves[leaf])
-            self.tokens[at] = len(next(self.bpe.encode([text]))) if leaf == low else 0
+            self.tokens[at] = self.bpe.counts([text])[0] if leaf == low else 0
             changed.add(at // 2)
         while changed and max(changed) > 0:
             for at in changed:
@@ -111,13 +128,11 @@ def counted_edits(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(vocabulary)
-        # Pieces are learnt just before the texts that need them, while the encoder still remembers them.
         parts = (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER))
         for batch in parts:
-            bpe.learn_texts(batch.column("text"))
             rows = []
-            for text, edits in zip(batch.column("text"), batch.column("edits")):
-                tree = TokenTree(text.as_py() or "", bpe)
+            trees = TokenTree.of_texts(batch.column("text").fill_null("").to_pylist(), bpe)
+            for tree, edits in zip(trees, batch.column("edits")):
                 n_tokens, encoded, after = tree.n_tokens, tree.encoded_chars, []
                 for edit in edits.as_py() or []:
                     if edit is not None:
