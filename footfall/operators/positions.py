@@ -83,25 +83,14 @@ def consumer_lag(records: DataFrame, committed: DataFrame) -> DataFrame:
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Values stored at two or more offsets of a partition (producer re-sends).
 
-    Values are first grouped by a 64-bit hash and their length, so the
-    shuffle carries a few bytes per record instead of whole values.  Only
-    the records of hash groups with several offsets are then grouped again
-    on their value bytes, which makes the result exact whatever the hash
-    collides on.
+    Values are grouped by their length and SHA-256 digest, so the shuffle
+    carries some forty bytes per record instead of whole values.
     """
-    rows = records.filter(F.col("value").isNotNull()).select(
-        "partition", "offset", "value",
-        F.xxhash64("value").alias("_digest"), F.length("value").alias("_len"),
-    )
-    candidates = (
-        rows.groupBy("partition", "_digest", "_len")
-        .agg(F.count_distinct("offset").alias("_n"))
-        .filter(F.col("_n") >= 2)
-        .drop("_n")
-    )
-    suspects = rows.join(candidates, ["partition", "_digest", "_len"], "left_semi")
+    digest = F.unhex(F.sha2("value", 256)).alias("_digest")
     return (
-        suspects.groupBy("partition", "value")
+        records.filter(F.col("value").isNotNull())
+        .select("partition", "offset", F.length("value").alias("_length"), digest)
+        .groupBy("partition", "_length", "_digest")
         .agg(F.sort_array(F.collect_set("offset")).alias("offsets"))
         .filter(F.size("offsets") >= 2)
         .select(

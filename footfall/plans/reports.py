@@ -8,8 +8,8 @@ topic ``ODS_BASE_LOG``, the daily-device group ``dau_group`` and UTC days.
 Records landed twice are whole-row copies.  Reports whose every step ignores
 copies (first-of-key, distinct counts, minimum and maximum) skip
 deduplication; reports that count or list records drop copies by position
-after projecting to their own columns, so the shuffle carries those columns
-and never the raw documents.
+after projecting to their own columns, and reports that return documents read
+each position once, so no shuffle carries raw documents.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ def _winners(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
 
 def decode_value(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each record's value as UTF-8 text, with a validity flag; the key is ignored."""
-    decoded = records.decode_value(Tables(spark, folder).topic(topic))
-    return _once(decoded.select("partition", "offset", "text", "valid_utf8"))
+    decoded = records.decode_value(Tables(spark, folder).records(topic))
+    return decoded.select("partition", "offset", "text", "valid_utf8")
 
 
 def parse_log(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -123,20 +123,15 @@ def split_date_hour(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC
 
 def json_put_fields(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every timed document with top-level ``dt`` and ``hr`` set."""
-    timed = _timed(Tables(spark, folder), topic)
+    timed = records.timed_records(Tables(spark, folder).log(topic))
     doc = J.put_fields("text", {"dt": F.col("dt"), "hr": F.col("hr")})
-    return _once(timed.select("partition", "offset", doc.alias("doc")))
+    return timed.select("partition", "offset", doc.alias("doc"))
 
 
 def json_serialize(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every readable document rendered back to JSON text, members kept."""
-    log = records.readable_records(_log(Tables(spark, folder), topic))
-    return _once(log.select("partition", "offset", J.serialize("text").alias("json")))
-
-
-def reject_records(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every record the job cannot use, with the first reason that applies."""
-    return _once(records.rejected(_log(Tables(spark, folder), topic)).select("partition", "offset", "reason"))
+    log = records.readable_records(Tables(spark, folder).log(topic))
+    return log.select("partition", "offset", J.serialize("text").alias("json"))
 
 
 def reject_summary(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -358,8 +353,7 @@ def source_from_offsets(
     """The topic's records from a group's saved per-partition offsets, inclusive."""
     t = Tables(spark, folder)
     starts = _read_positions(t, topic, group)
-    rows = topic_src.records_from_offsets(t.raw_logs(), starts, topic)
-    return topic_src.distinct_records(rows).select(*SOURCE_COLUMNS)
+    return topic_src.records_from_offsets(t.records(topic), starts, topic).select(*SOURCE_COLUMNS)
 
 
 def source_resume(
@@ -372,8 +366,7 @@ def source_resume(
     """The records a resumed read delivers: saved offsets, else the default position."""
     t = Tables(spark, folder)
     saved = _read_positions(t, topic, group)
-    rows = topic_src.records_resumed(t.raw_logs(), saved, topic, default_position)
-    return topic_src.distinct_records(rows).select(*SOURCE_COLUMNS)
+    return topic_src.records_resumed(t.records(topic), saved, topic, default_position).select(*SOURCE_COLUMNS)
 
 
 def offsets_from_map(spark: SparkSession, folder: str) -> DataFrame:

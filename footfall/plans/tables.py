@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import DEFAULT_TOPIC
 from footfall.operators.records import log_rows
-from footfall.sources.topic import distinct_records, read_records, topic_records
+from footfall.sources.topic import read_records, read_records_once, topic_records
 
 RAW_LOGS = "raw_logs"
 OFFSET_COMMITS = "offset_commits"
@@ -51,7 +51,7 @@ class Tables:
 
     def records(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """The topic's records, each position once."""
-        return distinct_records(self.topic(topic))
+        return read_records_once(self.spark, self.path(RAW_LOGS), topic)
 
     def log(self, topic: str = DEFAULT_TOPIC, tz: str = "UTC", dedup: bool = True) -> DataFrame:
         """Classified log rows of the topic (see :func:`log_rows`).

@@ -57,6 +57,30 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def read_records_once(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Landed records of one topic, each ``(partition, offset)`` once.
+
+    Positions landed more than once are found from positions alone; of their
+    rows, the one that comes first by file and row number stays.  Copies are
+    rare, so they are broadcast after a size check and no value is shuffled.
+    Above that size the join shuffles.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = topic_records(spark.read.parquet(path), topic).withColumn("_place", place)
+    copied = (
+        placed.groupBy("partition", "offset")
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_kept"))
+        .filter(F.col("_rows") > 1)
+        .drop("_rows")
+    )
+    return (
+        spread_small_scan(placed)
+        .join(broadcast_if_small(copied), ["partition", "offset"], "left")
+        .filter(F.col("_kept").isNull() | (F.col("_place") == F.col("_kept")))
+        .select("topic", "partition", "offset", "append_time", "key", "value")
+    )
+
+
 def with_batch_id(records: DataFrame, batch_ms: int = 5_000) -> DataFrame:
     """Add ``batch_id``, the micro-batch an append time falls in."""
     return records.withColumn("batch_id", batch_of_timestamp("append_time", batch_ms))

@@ -46,3 +46,13 @@ def test_resumed_read_uses_default_for_unsaved_partitions(spark):
     assert sorted((r["partition"], r["offset"]) for r in latest.collect()) == [(0, 13)]
     earliest = topic.records_resumed(_records(spark), saved, "ODS_BASE_LOG", "earliest")
     assert len(earliest.collect()) == 1 + 3 + 3
+
+
+def test_copies_are_dropped_without_shuffling_values(spark, tmp_path):
+    path = str(tmp_path / "landed")
+    _records(spark).write.parquet(path)
+    _records(spark).filter("offset > 10").write.mode("append").parquet(path)
+    once = topic.read_records_once(spark, path, "ODS_BASE_LOG")
+    assert sorted((r["partition"], r["offset"]) for r in once.collect()) == [(p, o) for p in (0, 1, 2) for o in (10, 11, 13)]
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
