@@ -179,6 +179,28 @@ FILTER_START_EVENTS_SQL = LOG_ROWS + 'SELECT "partition", "offset", dt, mid FROM
 
 REJECT_RECORDS_SQL = LOG_ROWS + 'SELECT "partition", "offset", reason FROM clf WHERE reason IS NOT NULL'
 
+TYPED_LOG_TABLES_SQL = LOG_ROWS + """,
+objects AS (
+    SELECT kind, "partition", "offset", 0 AS pos, dt, mid, json_extract(text, '$.' || kind) AS obj
+    FROM timed, (VALUES ('page'), ('start'), ('err')) AS kinds(kind)
+),
+lists AS (
+    SELECT kind, "partition", "offset", dt, mid, json_extract(text, '$.' || kind || 's') AS list
+    FROM timed, (VALUES ('display'), ('action')) AS kinds(kind)
+),
+members AS (
+    SELECT kind, "partition", "offset", dt, mid, list, unnest(range(json_array_length(list)::BIGINT)) AS pos
+    FROM lists WHERE json_type(list) = 'ARRAY'
+),
+events AS (
+    SELECT * FROM objects
+    UNION ALL
+    SELECT kind, "partition", "offset", pos, dt, mid, json_extract(list, '$[' || pos || ']') FROM members
+)
+SELECT kind, "partition", "offset", pos, dt, mid, json_extract_string(obj, '$.item') AS item
+FROM events WHERE json_type(obj) = 'OBJECT'
+"""
+
 REJECT_SUMMARY_SQL = LOG_ROWS + """
 SELECT append_dt, reason, count(*) AS records FROM clf WHERE reason IS NOT NULL GROUP BY ALL
 """
@@ -419,6 +441,7 @@ REPORT_SQL: dict[str, str] = {
     "filter_page_events": FILTER_PAGE_EVENTS_SQL,
     "filter_start_events": FILTER_START_EVENTS_SQL,
     "reject_records": REJECT_RECORDS_SQL,
+    "typed_log_tables": TYPED_LOG_TABLES_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
     "decode_value": DECODE_VALUE_SQL,
     "parse_log": PARSE_LOG_SQL,
