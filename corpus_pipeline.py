@@ -17,9 +17,9 @@ from footfall.llm.tables import documents, small, written
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in which no language can be identified."""
+    """Drop texts without letters, and those that suit none of the languages learnt from the labels."""
     found = language.predict(docs, language.train(docs))
-    unknown = found.filter(F.col("lang_pred") == language.UNKNOWN)
+    unknown = found.filter(F.col("fit") < language.FIT_AT_LEAST)
     unknown = unknown.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
     return docs.join(small(written(unknown, "unknown")), same, "left_anti")

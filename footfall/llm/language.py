@@ -6,10 +6,14 @@ the others.  A text's bits are decoded to the language whose code word costs lea
 under a logistic loss, so a few wrong or unsure bits do no harm; a text for which the
 second-best language costs hardly more is flagged as ambiguous.
 
+Decoding always names the nearest language, also for noise.  ``fit`` tells how well the
+text's trigrams suit that language: the mean of their log likelihood ratios against
+evenly spread trigrams.  Texts below ``FIT_AT_LEAST`` are in none of the languages learnt.
+
 Training only sums trigram counts per language, so it covers every labelled text given
 and its result is bounded by languages times trigram slots.
 
-Defined cases: a text that is null or has no letter gets ``und``, score 0.  Rows
+Defined cases: a text that is null or has no letter gets ``und``, score and fit 0.  Rows
 without a label are not learnt from; repeated rows count as often as they occur.
 """
 
@@ -31,6 +35,13 @@ UNKNOWN = "und"
 SLOTS = 1 << 14
 # Scores below this mean that two languages fit about equally well.
 AMBIGUOUS_BELOW = 0.6
+# Twice, on tables of 51,282 labelled texts of which a third was held out, the lowest fit of
+# the held-out texts was 1.39 and 1.08, and that of all texts 0.85: short ones, half of them
+# numbers and addresses.  Thirty or more symbols with one letter stay below 0.5, random letters
+# below 0; hexadecimal digits reach 0.6, so some of them pass.
+FIT_AT_LEAST = 0.5
+# One odd trigram, as in keys and addresses, counts against a text by no more than this.
+_WORST_FIT = -1.0
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -42,6 +53,7 @@ class Model(NamedTuple):
     languages: list[str]
     codes: np.ndarray  # languages x bits, +1 or -1
     weights: np.ndarray  # slots x bits, log likelihood ratio of a trigram
+    fits: np.ndarray  # languages x slots, log likelihood ratio against even shares
 
 
 def code_words(languages: int) -> np.ndarray:
@@ -90,14 +102,16 @@ def train(docs: DataFrame) -> Model:
     found = counts.toArrow()
     languages = sorted(set(found["lang"].to_pylist()))
     if not languages:
-        return Model([], np.zeros((0, 1), int), np.zeros((SLOTS, 1), np.float32))
+        return Model([], np.zeros((0, 1), int), np.zeros((SLOTS, 1), np.float32), np.zeros((1, SLOTS), np.float32))
     table = np.full((len(languages), SLOTS), 0.5)
     table[np.searchsorted(languages, found["lang"].to_pylist()), found["slot"].to_numpy()] += found["n"].to_numpy()
     shares = table / table.sum(1, keepdims=True)
     codes = code_words(len(languages))
     ones, others = (codes > 0).astype(float), (codes < 0).astype(float)
     mean = lambda chosen: (shares.T @ chosen) / np.maximum(chosen.sum(0), 1) + 1e-9
-    return Model(languages, codes, np.log(mean(ones) / mean(others)).astype(np.float32))
+    fits = np.maximum(np.log(shares * SLOTS), _WORST_FIT)
+    fits[:, _trigrams(np.array([32], np.uint8))] = 0  # separators alone are no sign of a language
+    return Model(languages, codes, np.log(mean(ones) / mean(others)).astype(np.float32), fits.astype(np.float32))
 
 
 def decoded(model: Model, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,33 +123,39 @@ def decoded(model: Model, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, text_key, lang_pred, score, ambiguous`` for every row, from its text alone."""
+    """``doc_id, text_key, lang_pred, score, ambiguous, fit`` for every row, from its text alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in byte_blocks(batch.column("text")):
                 rows = slice(first, first + len(offsets) - 1)
                 letters = batch.column("letters")[rows].to_numpy(zero_copy_only=False)
-                filled = np.flatnonzero(np.diff(offsets))
+                lengths, slots = np.diff(offsets), _trigrams(data)
+                filled = np.flatnonzero(lengths)
                 margins = np.zeros((len(offsets) - 1, model.codes.shape[1]))
                 if len(filled):
-                    margins[filled] = np.add.reduceat(model.weights[_trigrams(data)], offsets[filled], 0, dtype=np.float64)
+                    margins[filled] = np.add.reduceat(model.weights[slots], offsets[filled], 0, dtype=np.float64)
                 # The evidence of long texts is damped: trigrams of one text are not independent.
-                margins /= np.sqrt(np.maximum(np.diff(offsets), 1))[:, None]
+                margins /= np.sqrt(np.maximum(lengths, 1))[:, None]
                 if model.languages:
                     best, score = decoded(model, margins)
                 else:
                     letters, best, score = letters & False, np.zeros(len(margins), int), np.zeros(len(margins))
+                fit = np.zeros(len(margins))
+                if len(filled):
+                    fits = model.fits[np.repeat(best, lengths), slots]
+                    fit[filled] = np.add.reduceat(fits, offsets[filled], dtype=np.float64) / lengths[filled]
                 names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, letters)]
                 score = np.where(letters, score, 0.0)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[rows], batch.column("text_key")[rows], pa.array(names, pa.string()),
                     pa.array(score), pa.array(letters & (score < AMBIGUOUS_BELOW)),
-                ], ["doc_id", "text_key", "lang_pred", "score", "ambiguous"])
+                    pa.array(np.where(letters, fit, 0.0)),
+                ], ["doc_id", "text_key", "lang_pred", "score", "ambiguous", "fit"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", letters).mapInArrow(
-        run, "doc_id long, text_key long, lang_pred string, score double, ambiguous boolean"
+        run, "doc_id long, text_key long, lang_pred string, score double, ambiguous boolean, fit double"
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from footfall.llm import (
     bpe, decontamination, fingerprints, katz, language, line_dedup, near_dedup, pii, token_counts, wavelet,
 )
@@ -132,6 +133,17 @@ def test_languages(spark):
     assert _by_id(language.predict(table, language.train(table.limit(0))))[0]["lang_pred"] == language.UNKNOWN
 
 
+def test_texts_in_no_language_are_dropped(spark):
+    clean = "the thing is that they were with her and the dog"
+    # Made-up noise, each with letters.
+    noise = ["#$ 12 %% 77 ++ a " + "== 9 ** (4) " * 9, "qzxj vkqw xzzp jqkx wvqz pxkj " * 5]
+    rows = [(1, clean, "en")] * 500 + [(2, "der hund und die katze schlafen nicht", "de")] * 500
+    rows += [(3, clean + " 4165 10.0.0.1", None), (4, noise[0], None), (5, noise[1], None), (6, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identified(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3} and kept.count() == 1001
+
+
 def test_code_words_differ_in_half_their_bits():
     for n in (2, 4, 7, 20):
         codes = language.code_words(n)
