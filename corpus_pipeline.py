@@ -32,8 +32,8 @@ def unrepeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_dedup.one_of_each(docs)
+    """Keep one document of each group of near-duplicates, linked from a similarity of 0.8."""
+    return near_dedup.one_of_each(docs, 80)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,10 +35,9 @@ from footfall.operators.components import connected_labels
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5
 BINS = BANDS * ROWS
-# A link needs 100 * shared >= LINK_PERCENT * all shingles of both texts.
+# A link needs 100 * shared >= percent * all shingles of both texts; this is the usual percent.
+# At 85 %, one pair in a million shares no band; at 80 %, one in 14,000.
 LINK_PERCENT = 85
-# A sketch of 120 bins is off by 0.033 on average at this similarity; 3.6 times that is allowed.
-SKETCH_SHARE = 0.73
 BLOCK_MEMBERS = 1000
 
 _PROBES = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
@@ -108,27 +107,36 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["set_key", "shingles"])
 
 
-def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+def _sketch_share(percent: int) -> float:
+    """Share of equal bins from which two sketches may belong to linked texts.
+
+    It lies 3.6 standard deviations below the similarity that a link needs.
+    """
+    share = percent / 100
+    return share - 3.6 * (share * (1 - share) / BINS) ** 0.5
+
+
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * shared >= LINK_PERCENT * (len(one) + len(other) - shared)
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for one, other in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-            keep.append(_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))))
+            keep.append(_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other)), percent))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set keys whose full sets are similar enough."""
     one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("shingles_a"))
     other = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("shingles_b"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long")
 
 
-def _block_links(block: pa.Table) -> tuple[list[int], list[int]]:
+def _block_links(block: pa.Table, percent: int) -> tuple[list[int], list[int]]:
     """Links that join different components within one block."""
     keys, parts = block["set_key"].to_numpy(), block["part"].to_numpy()
     groups = np.array(block["label"].to_pylist(), np.int64)
@@ -139,19 +147,19 @@ def _block_links(block: pa.Table) -> tuple[list[int], list[int]]:
     for i in np.flatnonzero(parts == low):
         others = np.flatnonzero((groups != groups[i]) & (parts == high) & ((keys > keys[i]) | (low != high)))
         same = sketches[others] == sketches[i]
-        close = same.mean(1) >= SKETCH_SHARE
+        close = same.mean(1) >= _sketch_share(percent)
         others, same = others[close], same[close]
         # A pair meets in every band it shares; it counts in the first one only.
         first = same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
         for other in others[first]:
-            if groups[other] != groups[i] and _similar(sets[i], sets[other]):
+            if groups[other] != groups[i] and _similar(sets[i], sets[other], percent):
                 a.append(int(keys[i]))
                 b.append(int(keys[other]))
                 groups[groups == groups[other]] = groups[i]
     return a, b
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Apply ``_block_links`` to each run of rows with the same block; blocks come in order."""
     held: list[pa.RecordBatch] = []
 
@@ -159,7 +167,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = rows["block"].to_numpy()
         starts = np.flatnonzero(np.diff(ids, prepend=ids[0] ^ 1))
         for start, end in zip(starts, [*starts[1:], len(ids)]):
-            a, b = _block_links(rows.slice(start, end - start))
+            a, b = _block_links(rows.slice(start, end - start), percent)
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -179,7 +187,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from emit(pa.Table.from_batches(held))
 
 
-def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links across components within buckets of three or more sets."""
     placed = (
         members.filter("members > 2").join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -195,13 +203,16 @@ def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame) ->
         .withColumn("block", F.xxhash64("bucket", "low", "high"))
         .select("block", "low", "high", "part", "band", "set_key", "label", "sketch", "shingles")
     )
-    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_across, "a long, b long")
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(
+        lambda batches: _across(batches, percent), "a long, b long"
+    )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id, winner`` for every row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
+    Texts are linked if they share ``percent`` of their shingles or more.
     ``component_id`` is the smallest id reachable over links, ``text_key`` a
     hash of the text, and ``winner`` marks the rows of the one document that
     stands for its component.
@@ -226,9 +237,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_whole_sets, "set_key long, shingles binary"), "sets"
     )
     stars = members.filter("set_key != centre").select(F.col("centre").alias("a"), F.col("set_key").alias("b"))
-    links = written(_confirmed(stars.distinct(), whole), "links")
+    links = written(_confirmed(stars.distinct(), whole, percent), "links")
     labels = connected_labels(links)
-    rest = written(_remaining_links(members, labels, sets.select("set_key", "sketch").join(whole, "set_key")), "links")
+    sketched = sets.select("set_key", "sketch").join(whole, "set_key")
+    rest = written(_remaining_links(members, labels, sketched, percent), "links")
     if not rest.isEmpty():
         labels = connected_labels(links.unionByName(rest))
 
@@ -252,12 +264,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """The rows of ``docs``, with one document left of each near-duplicate component.
 
     The smallest document id stays; of rows that repeat it with the same text, one.
     """
-    rows = written(near_duplicates(docs), "near")
+    rows = written(near_duplicates(docs, percent), "near")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_text_key"] == F.col("_key"))
     names = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
@@ -273,7 +285,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document, and whether it is the one to keep."""
-    return near_duplicates(documents(spark, folder)).select(
+    return near_duplicates(documents(spark, folder), 85).select(
         "doc_id", "n_shingles", "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
     )

@@ -59,6 +59,16 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_near_copies_are_dropped_from_four_fifths_on(spark):
+    # 96 shingles each; 2 changed words leave 86 of 106 in common, 3 leave 81 of 111.
+    def changed(*places):
+        return " ".join("other" if i in places else word for i, word in enumerate(WORDS))
+
+    docs = spark.createDataFrame([(1, changed()), (2, changed(30, 60)), (3, changed(20, 50, 80))], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.deduplicated(spark, docs, "").collect()} == {1, 3}
+    assert {r["component_id"] for r in near_dedup.near_duplicates(docs, 85).collect()} == {1, 2, 3}
+
+
 def test_passages_are_found_despite_changed_words(spark, docs):
     item = PASSAGE.upper().replace(WORDS[20].upper(), "other").replace(" ", ", ")
     tests = spark.createDataFrame([(1, item), (1, item), (2, "two words"), (3, None)], "item_id long, text string")
