@@ -17,7 +17,10 @@ from footfall.llm.tables import documents, small, written
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters, and those that suit none of the languages learnt from the labels."""
+    """Drop texts without letters, and those that suit none of the languages learnt from the labels.
+
+    Where too little is labelled to tell, every text with a letter stays.
+    """
     found = language.predict(docs, language.train(docs))
     unknown = found.filter(F.col("fit") < language.FIT_AT_LEAST)
     unknown = unknown.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()

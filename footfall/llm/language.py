@@ -14,7 +14,9 @@ Training only sums trigram counts per language, so it covers every labelled text
 and its result is bounded by languages times trigram slots.
 
 Defined cases: a text that is null or has no letter gets ``und``, score and fit 0.  Rows
-without a label are not learnt from; repeated rows count as often as they occur.
+without a label are not learnt from; repeated rows count as often as they occur.  Without
+any label every text gets ``und``.  The fit of a text with letters is null if there were no
+labelled texts, or so few that most trigrams were never seen.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ class Model(NamedTuple):
     languages: list[str]
     codes: np.ndarray  # languages x bits, +1 or -1
     weights: np.ndarray  # slots x bits, log likelihood ratio of a trigram
-    fits: np.ndarray  # languages x slots, log likelihood ratio against even shares
+    fits: np.ndarray  # languages x slots, log likelihood ratio against even shares; NaN if too little was learnt
 
 
 def code_words(languages: int) -> np.ndarray:
@@ -102,7 +104,7 @@ def train(docs: DataFrame) -> Model:
     found = counts.toArrow()
     languages = sorted(set(found["lang"].to_pylist()))
     if not languages:
-        return Model([], np.zeros((0, 1), int), np.zeros((SLOTS, 1), np.float32), np.zeros((1, SLOTS), np.float32))
+        return Model([], np.zeros((0, 1), int), np.zeros((SLOTS, 1), np.float32), np.full((1, SLOTS), np.nan, np.float32))
     table = np.full((len(languages), SLOTS), 0.5)
     table[np.searchsorted(languages, found["lang"].to_pylist()), found["slot"].to_numpy()] += found["n"].to_numpy()
     shares = table / table.sum(1, keepdims=True)
@@ -111,6 +113,8 @@ def train(docs: DataFrame) -> Model:
     mean = lambda chosen: (shares.T @ chosen) / np.maximum(chosen.sum(0), 1) + 1e-9
     fits = np.maximum(np.log(shares * SLOTS), _WORST_FIT)
     fits[:, _trigrams(np.array([32], np.uint8))] = 0  # separators alone are no sign of a language
+    if found["n"].to_numpy().sum() < SLOTS:
+        fits[:] = np.nan
     return Model(languages, codes, np.log(mean(ones) / mean(others)).astype(np.float32), fits.astype(np.float32))
 
 
@@ -138,19 +142,20 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                 # The evidence of long texts is damped: trigrams of one text are not independent.
                 margins /= np.sqrt(np.maximum(lengths, 1))[:, None]
                 if model.languages:
-                    best, score = decoded(model, margins)
+                    named, (best, score) = letters, decoded(model, margins)
                 else:
-                    letters, best, score = letters & False, np.zeros(len(margins), int), np.zeros(len(margins))
+                    named, best, score = letters & False, np.zeros(len(margins), int), np.zeros(len(margins))
                 fit = np.zeros(len(margins))
                 if len(filled):
                     fits = model.fits[np.repeat(best, lengths), slots]
                     fit[filled] = np.add.reduceat(fits, offsets[filled], dtype=np.float64) / lengths[filled]
-                names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, letters)]
-                score = np.where(letters, score, 0.0)
+                fit = np.where(letters, fit, 0.0)
+                names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, named)]
+                score = np.where(named, score, 0.0)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[rows], batch.column("text_key")[rows], pa.array(names, pa.string()),
-                    pa.array(score), pa.array(letters & (score < AMBIGUOUS_BELOW)),
-                    pa.array(np.where(letters, fit, 0.0)),
+                    pa.array(score), pa.array(named & (score < AMBIGUOUS_BELOW)),
+                    pa.array(fit, mask=np.isnan(fit)),
                 ], ["doc_id", "text_key", "lang_pred", "score", "ambiguous", "fit"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")

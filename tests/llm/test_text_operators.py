@@ -154,6 +154,14 @@ def test_texts_in_no_language_are_dropped(spark):
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3} and kept.count() == 1001
 
 
+def test_texts_stay_where_no_language_was_learnt(spark):
+    rows = [(1, "the thing is that they were with her", None), (2, "12 !", None), (3, None, None), (4, "", None)]
+    for more in ([], [(5, "der hund und die katze", "de")]):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string")
+        kept = [r["doc_id"] for r in corpus_pipeline.identified(spark, docs, "").collect()]
+        assert sorted(kept) == [1] + [r[0] for r in more]
+
+
 def test_code_words_differ_in_half_their_bits():
     for n in (2, 4, 7, 20):
         codes = language.code_words(n)
