@@ -1,10 +1,11 @@
 """Find passages of test sets in training documents, tolerating changed words.
 
-Spaced seeds: each mask covers a dozen words but looks at only some of them, so a
+Spaced seeds: each mask covers ten words but looks at only five of them, so a
 changed word that falls on an ignored place does not hide the passage.  The hashes
 of all masked windows of the documents are joined with those of the test items.
-Around every hit, 13 aligned words are then compared one by one, and the overlap
-counts if at least 10 of them agree.
+Around every hit, each 13 aligned words that hold it are then compared one by one, and
+the overlap counts if at least 10 of them agree.  Whichever 3 of 13 words are changed,
+some mask looks at none of them, so every such overlap has a hit.
 
 Words are runs of letters and digits, in lower case, so case, spacing and
 punctuation do not matter.  Items of fewer than 13 words cannot be told from
@@ -14,7 +15,6 @@ document or an item give one result per pair of ids.
 
 from __future__ import annotations
 
-from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm.tables import documents, small
 
-MASKS = ("110110010111", "101011100111", "111001011011")
-SPAN = 12
+MASKS = ("1100101001", "1000110011", "1011100001", "1001001101")
+SPAN = 10
 OVERLAP_WORDS = 13
 SAME_WORDS = 10
+# A hit may begin at any of the first places of an overlap.
+BEFORE = OVERLAP_WORDS - SPAN
 
 
 def word_codes(text: str) -> Column:
@@ -52,7 +54,7 @@ def contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``tests`` has ``item_id`` and ``text``.
     ``same_words`` is the best agreement within 13 words; the last two columns
-    bound the overlap in the document, as word numbers from 0.
+    are the first and last word in the document that agree, as word numbers from 0.
     """
     items = tests.filter("item_id IS NOT NULL").select("item_id", word_codes("text").alias("codes"))
     items = items.filter(F.size("codes") >= OVERLAP_WORDS).distinct()
@@ -62,28 +64,31 @@ def contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
     hits = _seeds(docs.select("doc_id", word_codes("text").alias("codes")), "doc_id").join(
         small(item_seeds), "seed"
     )
-    # The word before the hit and the 13 from it on; a place before the text is null.
-    near = [F.get("codes", F.when(F.col("place") + i >= 0, F.col("place") + i)) for i in range(-1, OVERLAP_WORDS)]
+    # The words of all overlaps that hold the hit; a place before the text is null.
+    near = [F.get("codes", F.when(F.col("place") + i >= 0, F.col("place") + i)) for i in range(-BEFORE, OVERLAP_WORDS)]
     hits = hits.select("doc_id", "place", "item_id", "item_key", "item_place", F.array(*near).alias("near")).distinct()
     by_item = items.select("item_id", F.xxhash64("codes").alias("item_key"), F.col("codes").alias("item_codes"))
     same = [
         F.coalesce(
-            F.get("near", F.lit(i + 1))
+            F.get("near", F.lit(i + BEFORE))
             == F.get("item_codes", F.when(F.col("item_place") + i >= 0, F.col("item_place") + i)),
             F.lit(False),
         ).cast("int")
-        for i in range(-1, OVERLAP_WORDS)
+        for i in range(-BEFORE, OVERLAP_WORDS)
     ]
+    overlaps = F.transform(F.sequence(F.lit(0), F.lit(BEFORE)), lambda i: F.struct(
+        (F.col("place") - BEFORE + i).alias("start"), F.slice("same", i + 1, OVERLAP_WORDS).alias("same")
+    ))
     checked = hits.join(small(by_item), ["item_id", "item_key"]).select(
-        "doc_id", "item_id", "place", F.greatest(reduce(add, same[:-1]), reduce(add, same[1:])).alias("same_words")
-    )
+        "doc_id", "item_id", "place", F.array(*same).alias("same")
+    ).select("doc_id", "item_id", F.inline(overlaps)).withColumn("same_words", F.aggregate("same", F.lit(0), add))
     return (
         checked.filter(F.col("same_words") >= SAME_WORDS)
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("same_words").alias("same_words"),
-            F.min("place").alias("first_word"),
-            (F.max("place") + SPAN - 1).alias("last_word"),
+            F.min(F.col("start") + F.array_position("same", 1) - 1).cast("int").alias("first_word"),
+            F.max(F.col("start") + OVERLAP_WORDS - F.array_position(F.reverse("same"), 1)).cast("int").alias("last_word"),
         )
     )
 

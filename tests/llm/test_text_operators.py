@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -79,6 +80,19 @@ def test_passages_are_found_despite_changed_words(spark, docs):
     assert decontamination.contaminated(docs, tests.limit(0)).isEmpty()
 
 
+def test_any_three_changed_words_of_thirteen_leave_a_hit(spark):
+    changes = [set(places) for n in range(4) for places in combinations(range(13), n)]
+    texts = [" ".join(f"other{i}" if i in places else WORDS[i] for i in range(13)) for places in changes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(WORDS[:13]))], "item_id long, text string")
+    found = _by_id(decontamination.contaminated(docs, tests))
+    assert len(found) == len(changes)
+    for number, places in enumerate(changes):
+        same = [i for i in range(13) if i not in places]
+        row = found[number]
+        assert (row["same_words"], row["first_word"], row["last_word"]) == (len(same), same[0], same[-1])
+
+
 def test_later_copies_of_runs_are_cut(spark, docs):
     out = line_dedup.without_repeats(docs)
     texts = {(r["doc_id"], r["lines_cut"]): r["text"] for r in out.collect()}
