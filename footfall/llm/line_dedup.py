@@ -1,7 +1,7 @@
 """Delete later copies of repeated runs of lines.
 
-Each document is a sequence of line ids, its non-blank lines hashed after
-trimming.  Prefix doubling names the runs of 1, 2, 4, ... lines that begin at each
+Each document is a sequence of line ids, its non-blank lines hashed without the
+white space at both ends, so line ends and indents of any kind do not matter.  Prefix doubling names the runs of 1, 2, 4, ... lines that begin at each
 line: the name of a run is made from the names of its two halves.  Names are
 hashes, the same in every document, so doubling needs no shuffle, and suffixes
 that begin alike sort side by side whatever the order of the names.
@@ -29,6 +29,7 @@ from footfall.llm.tables import documents, small, written
 RUN_WORDS = 50
 # Non-blank lines have a word each, so 2 ** 6 lines always reach 50 words.
 DOUBLINGS = 6
+WHITE_SPACE = " \t\r\v\f"
 
 
 def _key() -> Column:
@@ -40,7 +41,7 @@ def _sequences(docs: DataFrame) -> DataFrame:
     """``doc``, and per non-blank line its ``numbers`` in the text, name ``n0`` and words ``w0``."""
     lines = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n"),
-        lambda line, number: F.struct(F.trim(line).alias("line"), number.alias("number")),
+        lambda line, number: F.struct(F.trim(line, F.lit(WHITE_SPACE)).alias("line"), number.alias("number")),
     )
     lines = docs.select(_key().alias("doc"), F.filter(lines, lambda x: x["line"].rlike(r"\S")).alias("lines"))
     return lines.filter(F.size("lines") > 0).select(

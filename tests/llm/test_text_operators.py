@@ -107,6 +107,15 @@ def test_runs_of_several_short_lines(spark):
     assert [out[i]["text"] for i in range(3)] == [texts[0], "c\n", texts[2]]
 
 
+def test_white_space_around_lines_does_not_hide_copies(spark):
+    lines = [" ".join(WORDS[i:i + 9]) for i in range(0, 54, 9)]
+    texts = ["\n".join(lines) + "\na", "\r\n".join(lines) + "\r\nb", "\t" + "\t \n\t".join(lines) + "\nc"]
+    short = "\r\n".join(["x y", *lines[:5], ""])  # 47 words, too few to cut
+    rows = [*enumerate(texts), (3, short), (4, short)]
+    out = _by_id(line_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [out[i]["text"] for i in range(5)] == [texts[0], "b", "c", short, short]
+
+
 def test_fingerprints(spark, docs):
     table = fingerprints.with_fingerprint(docs, "text", "a")
     other = table.filter("doc_id = 5").select(F.col("a").alias("b")).limit(1)
