@@ -1,7 +1,7 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
-A word is a run of characters other than space and the controls 0x09 to 0x0D;
-A to Z are lower-cased first.  The functions work on the UTF-8 bytes of an
+A word is a run of characters other than space and the controls 0x09 to 0x0D, unless the
+caller names other bytes that words are made of; A to Z are lower-cased first.  The functions work on the UTF-8 bytes of an
 Arrow string column, so no Python object is made per word.
 """
 
@@ -50,7 +50,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_tables = [_powers(_BASE, 2 * BLOCK_BYTES), _powers(_INVERSE, 2 * BLOCK_BYTES)]
+_TABLES = _powers(_BASE, BLOCK_BYTES + 1), _powers(_INVERSE, BLOCK_BYTES + 1)
+
+SOLID = np.ones(256, bool)
+SOLID[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -72,13 +75,17 @@ def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_blocks(texts: pa.Array) -> Iterator[Block]:
-    """Hash every word of a string column, block by block."""
+def word_blocks(texts: pa.Array, inside: np.ndarray = SOLID) -> Iterator[Block]:
+    """Hash every word of a string column, block by block.
+
+    ``inside`` tells for each of the 256 bytes whether words are made of it.
+    """
     for first, data, offsets in byte_blocks(texts):
-        if len(data) + 1 > len(_tables[0]):
-            _tables[:] = _powers(_BASE, 2 * len(data)), _powers(_INVERSE, 2 * len(data))
+        # Only a text longer than a block needs tables of its own, and drops them again.
+        fits = len(data) < len(_TABLES[0])
+        powers, inverses = _TABLES if fits else (_powers(_BASE, len(data) + 1), _powers(_INVERSE, len(data) + 1))
         solid = np.zeros(len(data) + 2, bool)
-        solid[1:-1] = (data != 0x20) & ((data - np.uint8(0x09)) > 4)
+        solid[1:-1] = inside[data]
         begins = solid[1:] & ~solid[:-1]
         # A text's first byte begins a word even if the text before ends in one.
         edges = offsets[1:-1]
@@ -89,8 +96,8 @@ def word_blocks(texts: pa.Array) -> Iterator[Block]:
         ends[joined] = True
         ends = np.flatnonzero(ends)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _tables[0][:len(data)], out=sums[1:])
-        hashes = mixed((sums[ends] - sums[starts]) * _tables[1][starts])
+        np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
+        hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
         counts = np.diff(np.searchsorted(starts, offsets))
         yield Block(first, counts, hashes)
 
