@@ -28,6 +28,9 @@ class Block(NamedTuple):
     first: int
     counts: np.ndarray  # words per text
     hashes: np.ndarray  # uint64, all words in order
+    data: np.ndarray  # the bytes of the texts
+    starts: np.ndarray  # where each word begins in them
+    ends: np.ndarray
 
     @property
     def bounds(self) -> np.ndarray:
@@ -99,7 +102,15 @@ def word_blocks(texts: pa.Array, inside: np.ndarray = SOLID) -> Iterator[Block]:
         np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
         counts = np.diff(np.searchsorted(starts, offsets))
-        yield Block(first, counts, hashes)
+        yield Block(first, counts, hashes, data, starts, ends)
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """Parts of UTF-8 bytes, which may overlap, as strings."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    chosen = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chosen))
 
 
 def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
