@@ -33,8 +33,8 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# Pieces and pairs remembered by one worker; beyond that it starts afresh.
-REMEMBERED = 400_000
+# Pieces and pairs remembered within a task, some 400 bytes each; beyond that it starts afresh.
+REMEMBERED = 200_000
 # Texts encoded at once.
 TOGETHER = 200
 # Pieces of up to this many bytes are merged by looking through all their pairs.
@@ -73,9 +73,13 @@ class SpeculativeBpe:
         for entry in vocab:
             if len(entry) > 2:
                 self.longest[entry[:3]] = max(self.longest.get(entry[:3], 0), len(entry))
+        self.forget()
+        self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+
+    def forget(self) -> None:
+        """Drop what was learnt from texts, so that an idle worker holds the vocabulary alone."""
         self.known: dict[str, tuple[int, ...]] = {}
         self.compatible: dict[int, bool] = {}
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merged(self, data: bytes) -> list[int]:
         """Exact encoding: apply the earliest merge, leftmost first, until none is left."""
@@ -205,7 +209,7 @@ class SpeculativeBpe:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> SpeculativeBpe:
-    """One encoder per worker and file, so that learnt pieces serve all its tasks."""
+    """One encoder per worker and file, so that its tasks read the vocabulary once."""
     return SpeculativeBpe(path)
 
 
@@ -221,6 +225,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.string()),
                 ], ["doc_id", "ids", "decoded"])
+        bpe.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
@@ -248,6 +253,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        bpe.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

@@ -73,10 +73,15 @@ def code_words(languages: int) -> np.ndarray:
     return rows[:languages, 1:]
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """The slot of the trigram that begins at each byte; the block's end counts as space."""
-    low = np.append(_LOWER[data], np.array([32, 32], np.uint32))
-    return ((low[:-2] << 16 | low[1:-1] << 8 | low[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOTS.bit_length() + 1)
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The slot of the trigram that begins at each byte; after the end of its text come spaces."""
+    first = _LOWER[data]
+    second, third = np.append(first[1:], 32), np.append(first[2:], [32, 32])[:len(first)]
+    ends = offsets[1:][offsets[1:] > 0]
+    second[ends - 1] = third[ends - 1] = 32
+    third[ends[ends > 1] - 2] = 32
+    mixed = (first << 16 | second.astype(np.uint32) << 8 | third.astype(np.uint32)) * np.uint32(0x9E3779B1)
+    return mixed >> np.uint32(32 - SLOTS.bit_length() + 1)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +89,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = np.array(batch.column("lang").to_pylist(), object)
         for first, data, offsets in byte_blocks(batch.column("text")):
-            slots = _trigrams(data)
+            slots = _trigrams(data, offsets)
             for row in range(len(offsets) - 1):
                 part = np.bincount(slots[offsets[row]:offsets[row + 1]], minlength=SLOTS)
                 label = labels[first + row]
@@ -112,7 +117,7 @@ def train(docs: DataFrame) -> Model:
     ones, others = (codes > 0).astype(float), (codes < 0).astype(float)
     mean = lambda chosen: (shares.T @ chosen) / np.maximum(chosen.sum(0), 1) + 1e-9
     fits = np.maximum(np.log(shares * SLOTS), _WORST_FIT)
-    fits[:, _trigrams(np.array([32], np.uint8))] = 0  # separators alone are no sign of a language
+    fits[:, _trigrams(np.array([32], np.uint8), np.array([0, 1]))] = 0  # separators alone are no sign of a language
     if found["n"].to_numpy().sum() < SLOTS:
         fits[:] = np.nan
     return Model(languages, codes, np.log(mean(ones) / mean(others)).astype(np.float32), fits.astype(np.float32))
@@ -134,7 +139,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
             for first, data, offsets in byte_blocks(batch.column("text")):
                 rows = slice(first, first + len(offsets) - 1)
                 letters = batch.column("letters")[rows].to_numpy(zero_copy_only=False)
-                lengths, slots = np.diff(offsets), _trigrams(data)
+                lengths, slots = np.diff(offsets), _trigrams(data, offsets)
                 filled = np.flatnonzero(lengths)
                 margins = np.zeros((len(offsets) - 1, model.codes.shape[1]))
                 if len(filled):

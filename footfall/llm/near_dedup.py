@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import documents, small, written
+from footfall.llm.tables import documents, matched, small, written
 from footfall.llm.words import mixed, shingle_sets, word_blocks
 from footfall.operators.components import connected_labels
 
@@ -270,17 +270,12 @@ def one_of_each(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     The smallest document id stays; of rows that repeat it with the same text, one.
     """
     rows = written(near_duplicates(docs, percent), "near")
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_text_key"] == F.col("_key"))
-    names = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
-    out = keyed.join(small(rows.filter("NOT winner").select(*names).distinct()), same, "left_anti")
-    repeated = rows.filter("winner").groupBy("doc_id", "text_key").count().filter("count > 1").select(*names)
+    out = matched(docs, rows.filter("NOT winner"), "left_anti")
+    repeated = rows.filter("winner").groupBy("doc_id", "text_key").count().filter("count > 1")
     if not repeated.isEmpty():
-        repeated = small(repeated)
-        out = out.join(repeated, same, "left_anti").unionByName(
-            out.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
-        )
-    return out.drop("_text_key")
+        copies = matched(out, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+        out = matched(out, repeated, "left_anti").unionByName(copies)
+    return out
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

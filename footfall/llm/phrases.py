@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import BROADCAST_ROWS, documents, small, written
+from footfall.llm.tables import documents, looked_up, small, written
 from footfall.llm.words import Block, mixed, slices, word_blocks
 
 PERIOD = 32
@@ -37,7 +37,8 @@ COVERED_PERCENT = 50
 SCALE = 1_000_000
 # Bits of the map of parts that may be frequent: 8 MB.
 BITS = 1 << 26
-SALTS = 16
+# Shares of a language in which its best phrases are found first.
+SHARES = 64
 COUNTED_TOGETHER = 1 << 20
 
 _MARKS = b".,;:!?\n\x0b\x0c\r"
@@ -183,15 +184,6 @@ def _phrases_of(frequent: np.ndarray, words: int) -> Callable[[Iterator[pa.Recor
     return run
 
 
-def _looked_up(phrases: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
-    """Join the counts of a part.  Common words head many phrases: a large table is joined in salted shares."""
-    keys = list(keys)
-    if counts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        return phrases.join(F.broadcast(counts), keys)
-    salted = phrases.withColumn("_salt", F.pmod(F.hash("a", "b", "c"), F.lit(SALTS)))
-    return salted.join(counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [*keys, "_salt"]).drop("_salt")
-
-
 def _score(left: str, right: str) -> Column:
     """``SCALE * a * a / (l * r)``, rounded down, without rounding on the way."""
     exact = lambda name: F.col(name).cast("decimal(19,0)")
@@ -230,12 +222,12 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
         pairs.join(covered, ["a", "b"], "left").filter(F.coalesce(100 * F.col("around") < COVERED_PERCENT * F.col("n"), F.lit(True)))
         .select("a", "b", F.lit(None).cast("long").alias("c"), "n")
     )
-    twos = _looked_up(_looked_up(twos, first, "a"), common.select(F.col("a").alias("b"), F.col("n").alias("r")), "b")
+    twos = looked_up(looked_up(twos, first, "a"), common.select(F.col("a").alias("b"), F.col("n").alias("r")), "b")
     twos = twos.select("lang", "a", "b", "c", "n", F.col("l1").alias("l"), "r", _score("l1", "r").alias("score"))
-    threes = _looked_up(triples, first, "a")
-    threes = _looked_up(threes, pairs.toDF("b", "c", "r1"), "b", "c")
-    threes = _looked_up(threes, pairs.withColumnRenamed("n", "l2"), "a", "b")
-    threes = _looked_up(threes, common.select(F.col("a").alias("c"), F.col("n").alias("r2")), "c")
+    threes = looked_up(triples, first, "a")
+    threes = looked_up(threes, pairs.toDF("b", "c", "r1"), "b", "c")
+    threes = looked_up(threes, pairs.withColumnRenamed("n", "l2"), "a", "b")
+    threes = looked_up(threes, common.select(F.col("a").alias("c"), F.col("n").alias("r2")), "c")
     cut = lambda number: F.struct(
         _score(f"l{number}", f"r{number}").alias("score"), F.lit(number).alias("cut"),
         F.col(f"l{number}").alias("l"), F.col(f"r{number}").alias("r"),
@@ -244,8 +236,10 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
 
     # Texts decide between phrases of equal score and count, so they are fetched for these alone.
     order = [F.desc("score"), F.desc("n")]
-    best = twos.unionByName(threes).withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order)))
-    best = written(best.filter(F.col("rank") <= most), "best")
+    best = twos.unionByName(threes).withColumn("share", F.pmod(F.hash("a", "b", "c"), F.lit(SHARES)))
+    for group in (["lang", "share"], ["lang"]):
+        best = best.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= most)
+    best = written(best.drop("share"), "best")
     used = small(best.select(F.explode(F.array("a", "b", "c")).alias("a")).distinct())
     names = small(written(common.join(used, "a").select("a", "word"), "names"))
     for part in "abc":

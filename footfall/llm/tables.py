@@ -9,6 +9,8 @@ from footfall.config import fresh_subdir
 
 # A table of at most this many narrow rows may be broadcast: some tens of MB.
 BROADCAST_ROWS = 1_000_000
+# Shares into which the rows of a common key are dealt when a table is too large to broadcast.
+SALTS = 16
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +42,30 @@ def small(df: DataFrame, size: Column | None = None) -> DataFrame:
     return F.broadcast(df) if total <= BROADCAST_ROWS else df
 
 
+def matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``text_key`` are in ``keys`` (``left_semi``) or not (``left_anti``).
+
+    A row travels as one value, so that no column of it can clash with the keys.
+    """
+    keys = small(keys.select("doc_id", "text_key").distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    return rows.join(keys, same, how).select("row.*")
+
+
+def looked_up(df: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Inner join with a narrow table that has each key once.
+
+    A few keys may hold most rows of ``df``.  A small table is broadcast; a larger one is
+    repeated for each of ``SALTS`` shares of the rows, so that no task gets all rows of a key.
+    """
+    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return df.join(F.broadcast(table), [*keys])
+    share = F.pmod(F.xxhash64(*(F.col(f"`{name}`") for name in df.columns)), F.lit(SALTS))
+    table = table.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return df.withColumn("_share", share).join(table, [*keys, "_share"]).drop("_share")
+
+
 def range_cuts(df: DataFrame, column: str, ranges: int) -> list[int]:
     """Up to ``ranges - 1`` ascending values that cut an integer column into even ranges."""
     shares = [i / ranges for i in range(1, ranges)]
