@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import bpe, decontamination, language, line_dedup, near_dedup
-from footfall.llm.tables import documents, small, written
+from footfall.llm.tables import documents, matched, written
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,10 +22,8 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Where too little is labelled to tell, every text with a letter stays.
     """
     found = language.predict(docs, language.train(docs))
-    unknown = found.filter(F.col("fit") < language.FIT_AT_LEAST)
-    unknown = unknown.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
-    return docs.join(small(written(unknown, "unknown")), same, "left_anti")
+    unknown = found.filter(F.col("fit") < language.FIT_AT_LEAST).select("doc_id", "text_key")
+    return matched(docs, written(unknown, "unknown"), "left_anti")
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
