@@ -75,6 +75,24 @@ def json_get_long(text_value: Column | str) -> Column:
     return F.when(v.rlike(r"^-?[0-9]+\z"), v.try_cast("long"))
 
 
+def _numbers_as_text(text: Column) -> Column:
+    """The JSON text with every number outside of strings put in quotes."""
+    skipped = r"""(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9\-]++)*+"""
+    return F.regexp_replace(text, rf"\G({skipped})(-?[0-9][0-9.eE+\-]*)", '$1"$2"')
+
+
+def text_as_written(value: Column | str, text: Column | str, path: str) -> Column:
+    """A member read as text, with the digits of a JSON number as written.
+
+    ``value`` is the parsed member and ``path`` its place in the document ``text``.  The
+    parser normalises fractions, exponents and a negative zero, so ``1.50`` reads as ``1.5``; only documents
+    with such a value are looked at again.
+    """
+    value = col_of(value)
+    changed = value.rlike(r"^(0|\"-?Infinity\"|-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))\z")
+    return F.when(changed, F.get_json_object(_numbers_as_text(col_of(text)), path)).otherwise(value)
+
+
 def event_millis(ts_text: Column | str) -> Column:
     """The event time in epoch milliseconds, or null when out of range."""
     v = json_get_long(ts_text)
@@ -130,6 +148,9 @@ def _one_line(text: Column | str) -> Column:
 def _exact_variant(doc: Column) -> Column:
     """The document as a variant, or null where that would change it.
 
-    A variant holds no repeated keys, and numbers of up to 38 digits.
+    A variant holds no repeated keys, numbers of up to 38 digits, and rounds those with an
+    exponent.  A decimal point counts as a digit here, and strings may look like numbers: such
+    documents are only kept as written.
     """
-    return F.when(~doc.rlike("[0-9]{39}"), F.try_parse_json(doc))
+    inexact = r"[0-9.]{39}|(^|[\s:,\[])-?[0-9][0-9.]*[eE][+-]?[0-9]"
+    return F.when(~doc.rlike(inexact), F.try_parse_json(doc))

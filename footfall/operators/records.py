@@ -63,8 +63,10 @@ def parse_log(decoded: DataFrame) -> DataFrame:
         *[c for c in with_doc.columns if c != "_doc"],
         one_object.alias("one_object"),
         (one_object & J.page_is_not_object("text", page)).alias("page_not_object"),
-        d.getField("common").getField("mid").alias("mid"),
-        d.getField("common").getField("uid").alias("uid"),
+        *(
+            J.text_as_written(d.getField("common").getField(name), "text", f"$.common.{name}").alias(name)
+            for name in ("mid", "uid")
+        ),
         page.alias("page"),
         page.isNotNull().alias("has_page"),
         page.getField("page_id").alias("page_id"),

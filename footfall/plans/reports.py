@@ -313,13 +313,6 @@ def repeat_visits_semi_join(spark: SparkSession, folder: str, topic: str = DEFAU
     return visits.repeat_visits(_entries(t, topic), stored).select("partition", "offset", "dt", "mid")
 
 
-def visitor_set_union(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The stored visitor sets merged with the log's active device-days."""
-    t = Tables(spark, folder)
-    pairs = visits.daily_visitor_pairs(_entries(t, topic))
-    return visits.union_visitor_sets(t.visitor_sets(), pairs)
-
-
 def _read_positions(t: Tables, topic: str, group: str) -> DataFrame:
     saved = ledger.group_offsets(ledger.ledger_writes(t.offset_commits()), topic, group)
     return saved.select("partition", F.col("next_offset").alias("start_offset"))
@@ -392,29 +385,6 @@ def ledger_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.regressions(ledger.ledger_writes(Tables(spark, folder).offset_commits()))
 
 
-def run_end_offsets(t: Tables, topic: str, group: str) -> DataFrame:
-    """``(partition, next_offset)`` a run of ``group`` would commit: last read plus one."""
-    read = topic_src.records_from_offsets(t.raw_logs(), _read_positions(t, topic, group), topic)
-    return ledger.end_offsets_read(read)
-
-
-def offset_ledger_upsert(
-    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, group: str = DEFAULT_GROUP
-) -> DataFrame:
-    """The ledger's current view after appending one run's end offsets.
-
-    The run's commit instant is one millisecond after the ledger's latest
-    write, so it wins over every existing write of the partitions it lists.
-    """
-    t = Tables(spark, folder)
-    commits = t.offset_commits()
-    last = ledger.latest_commit_time(commits).first()["last_committed_at"]
-    at = F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 MILLISECOND")
-    run_rows = ledger.as_ledger_rows(run_end_offsets(t, topic, group), topic, group, at)
-    merged = ledger.upsert(commits, run_rows)
-    return ledger.current_offsets(ledger.ledger_writes(merged))
-
-
 def topic_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Retained span, record count and gaps of every topic partition."""
     return positions.topic_end_offsets(Tables(spark, folder).raw_logs())
@@ -439,23 +409,14 @@ def duplicate_deliveries(spark: SparkSession, folder: str, topic: str = DEFAULT_
     return positions.duplicate_deliveries(Tables(spark, folder).topic(topic))
 
 
-def _stored_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct ``day, member`` of the live and the archived visitor sets; other keys are ignored."""
-    sets = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("visitor_sets", "visitor_archive")]
-    stored = sets[0].select("set_key", "member").unionByName(sets[1].select("set_key", "member"))
-    stored = stored.filter(F.col("set_key").rlike(r"^dau[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
-    pairs = stored.select(F.substring("set_key", 4, 10).try_cast("date").alias("day"), "member")
-    return pairs.filter("day IS NOT NULL").distinct()
-
-
 def dau_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Retention per day over the live and the archived visitor sets together."""
-    return metrics.retention(_stored_days(spark, folder))
+    return metrics.retention(Tables(spark, folder).stored_days())
 
 
 def rolling_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly and monthly active devices, for each day with a stored visitor set."""
-    return metrics.rolling_devices(_stored_days(spark, folder))
+    return metrics.rolling_devices(Tables(spark, folder).stored_days())
 
 
 def sessions_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

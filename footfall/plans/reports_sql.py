@@ -416,7 +416,20 @@ SELECT {VISIT_COLUMNS} FROM winners w WHERE NOT EXISTS (
 )
 """
 
+DAU_DAILY_CATCH_UP_SQL = LOG_ROWS + """,
+backlog AS (
+    SELECT c.* FROM clf c JOIN saved s ON c."partition" = s."partition" AND c."offset" >= s.next_offset
+),
+added AS (
+    SELECT min(append_dt) AS run_dt FROM backlog b
+    WHERE is_entry AND NOT EXISTS (SELECT 1 FROM stored v WHERE v.dt = b.dt AND v.mid = b.mid) GROUP BY dt, mid
+)
+SELECT append_dt AS run_dt, count(*) AS records, (SELECT count(*) FROM added a WHERE a.run_dt = b.append_dt) AS new_visits
+FROM backlog b GROUP BY append_dt
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "dau_daily_catch_up": DAU_DAILY_CATCH_UP_SQL,
     "quarantine_replay": QUARANTINE_REPLAY_SQL,
     "rolling_active_devices": ROLLING_ACTIVE_DEVICES_SQL,
     "sessions_by_day": SESSIONS_BY_DAY_SQL,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import DEFAULT_TOPIC
 from footfall.operators.records import log_rows
@@ -21,6 +22,7 @@ from footfall.sources.topic import read_records, read_records_once, topic_record
 RAW_LOGS = "raw_logs"
 OFFSET_COMMITS = "offset_commits"
 VISITOR_SETS = "visitor_sets"
+VISITOR_ARCHIVE = "visitor_archive"
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,13 @@ class Tables:
     def visitor_sets(self) -> DataFrame:
         return self.read(VISITOR_SETS)
 
+    def stored_days(self) -> DataFrame:
+        """Distinct ``day, member`` of the live and the archived visitor sets; other keys are ignored."""
+        sets = [self.read(name).select("set_key", "member") for name in (VISITOR_SETS, VISITOR_ARCHIVE)]
+        stored = sets[0].unionByName(sets[1]).filter(F.col("set_key").rlike(r"^dau[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
+        pairs = stored.select(F.substring("set_key", 4, 10).try_cast("date").alias("day"), "member")
+        return pairs.filter("day IS NOT NULL").distinct()
+
     def topic(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """The topic's records as landed, copies included."""
         return topic_records(self.raw_logs(), topic)

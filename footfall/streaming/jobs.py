@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import DEFAULT_GROUP, DEFAULT_TOPIC
 from footfall.config import parsed_once
+from footfall.functions.time import batch_of_timestamp
 from footfall.functions.keys import visitor_set_key
 from footfall.operators import metrics, visits
 from footfall.operators import records as R
@@ -36,6 +37,10 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 VISIT_DATA = "dt string, hr string, mid string, ts_ms bigint, partition int, offset bigint"
 LEDGER_DATA = "ledger_key string, partition_field string, offset_value string, committed_at timestamp"
 RUN_KEY = ["run", "batch_id"]
+# Visitor sets lie in a folder per day, so that a micro-batch reads those of its own days.
+SET_KEY = ["set_key", *RUN_KEY]
+BATCH_COUNTS = ["records", "rejected", "entries", "first_visits"]
+OBSERVED = "records read"
 
 
 def use_rocksdb_state(spark) -> None:
@@ -127,6 +132,59 @@ def start_hourly_first_visits(records: DataFrame, path: str, checkpoint: str, tr
     return _start(V.keyed_first_visit_stream(records), checkpoint, trigger, "update").foreachBatch(writer).start()
 
 
+# What each micro-batch read -------------------------------------------------
+
+
+def observed_counts(log: DataFrame) -> DataFrame:
+    """``log`` with its records, rejects and session entries counted as they pass.
+
+    The counts of a micro-batch come with the query's progress, at no cost of their own.
+    """
+    return log.observe(
+        OBSERVED, F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected"), F.count_if("is_entry").alias("entries")
+    )
+
+
+def progress_counts(query: StreamingQuery) -> dict[int, dict[str, int]]:
+    """Per recent micro-batch of a started query, what :func:`observed_counts` saw in it."""
+    return {
+        progress["batchId"]: progress["observedMetrics"][OBSERVED].asDict()
+        for progress in query.recentProgress if OBSERVED in progress["observedMetrics"]
+    }
+
+
+def _interval_counts(batch: DataFrame) -> DataFrame:
+    """``interval`` and ``BATCH_COUNTS`` of the tagged rows of one micro-batch, copies of a record once.
+
+    The batch is read in one pass, as a second one would count its records twice in the progress.
+    """
+    visit = F.col("kind") == "visit"
+    return batch.dropDuplicates(["kind", "partition", "offset"]).groupBy(batch_of_timestamp("append_time").alias("interval")).agg(
+        F.count_if(~visit).alias("records"), F.count("reason").alias("rejected"),
+        F.count_if("is_entry").alias("entries"), F.count_if(visit).alias("first_visits"),
+    )
+
+
+def start_batch_report(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Report what the daily-device stream does with the records of every 5-second interval.
+
+    Counts are written with each micro-batch, under its number, so a replayed one replaces its own.
+    """
+    log = observed_counts(R.log_rows(records)).select("partition", "offset", "append_time", "reason", "is_entry")
+    found = V.keyed_first_visit_stream(records).select("partition", "offset", "append_time")
+    tagged = log.withColumn("kind", F.lit("record")).unionByName(
+        found.withColumn("kind", F.lit("visit")), allowMissingColumns=True
+    )
+    return _start(tagged, checkpoint, trigger, "update").foreachBatch(IncrementWriter(path, _interval_counts)).start()
+
+
+def read_batch_report(spark, path: str) -> DataFrame:
+    """``batch_id`` (the 5-second interval of the append time) and its counts."""
+    columns = ", ".join(f"{name} bigint" for name in ["interval", *BATCH_COUNTS])
+    increments = sinks.read_partitioned(spark, path, columns, ["batch_id"]).drop("batch_id")
+    return totals(increments, ["interval"], BATCH_COUNTS).withColumnRenamed("interval", "batch_id")
+
+
 # The daily-device job ------------------------------------------------------
 
 
@@ -141,7 +199,7 @@ class FirstVisitBatchWriter:
        lines of the whole document with ``dt`` and ``hr`` set, to
        ``visits/dt=<day>/run=<id>/batch_id=<n>``;
     2. rejected records go to ``quarantine/run=<id>/batch_id=<n>``;
-    3. the emitted pairs go to ``visitor_sets/run=<id>/batch_id=<n>``;
+    3. the emitted pairs go to ``visitor_sets/set_key=<day>/run=<id>/batch_id=<n>``;
     4. only then one ledger write per partition read goes to
        ``ledger/run=<id>/batch_id=<n>``: the highest offset read plus one.
 
@@ -149,7 +207,7 @@ class FirstVisitBatchWriter:
     If the checkpoint is lost as well, the batch has no ledger write: it does
     not count as emitted, and the next run reads its records again.
     ``seen`` holds ``dt, mid`` pairs that earlier runs emitted; they are not
-    emitted again.
+    emitted again.  Only the days of the batch are looked up.
     ``run`` is the query id kept in the checkpoint: the same across restarts
     on one checkpoint, new for a new checkpoint, whose batch numbers start
     again at 0 and must not replace the earlier run's batches.
@@ -187,16 +245,20 @@ class FirstVisitBatchWriter:
     def write_output(self, batch: DataFrame, batch_id: int) -> None:
         found = batch.filter(F.col("kind") == "visit")
         if self.seen is not None:
-            found = visits.new_visits(found, self.seen)
-        found = self._tagged(found, batch_id).persist()
+            days = [row["dt"] for row in found.select("dt").distinct().collect()]
+            found = visits.new_visits(found, self.seen.filter(F.col("dt").isin(days)))
+        found = self._tagged(found.select(*V.VISIT_COLUMNS), batch_id).persist()
         try:
             sinks.write_table(
                 found.select(*V.VISIT_COLUMNS, *RUN_KEY), f"{self.out_dir}/first_visits", RUN_KEY
             )
-            lines = sinks.document_lines(found, keep=RUN_KEY)
+            # The documents of new visits alone are fetched, by their position in the batch.
+            texts = batch.filter("text IS NOT NULL").select("partition", "offset", "text")
+            documents = found.join(texts, ["partition", "offset"]).dropDuplicates(["partition", "offset"])
+            lines = sinks.document_lines(documents, keep=RUN_KEY)
             sinks.write_json_lines(lines, f"{self.out_dir}/visits", ["dt", *RUN_KEY])
             pairs = found.select(visitor_set_key("dt").alias("set_key"), F.col("mid").alias("member"), *RUN_KEY)
-            sinks.write_table(pairs, f"{self.out_dir}/visitor_sets", RUN_KEY)
+            sinks.write_table(pairs, f"{self.out_dir}/visitor_sets", SET_KEY)
         finally:
             found.unpersist()
         bad = self._tagged(
@@ -242,13 +304,15 @@ class _EarlierRuns:
     """
 
     def __init__(self, spark, out_dir: str, run: str | None):
-        def saved(name: str, schema: str) -> DataFrame:
-            sinks.ensure_table(spark, f"{out_dir}/{name}", schema, RUN_KEY)
-            rows = sinks.read_partitioned(spark, f"{out_dir}/{name}", schema, RUN_KEY)
+        def saved(name: str, schema: str, key: list[str]) -> DataFrame:
+            sinks.ensure_table(spark, f"{out_dir}/{name}", schema, key)
+            rows = sinks.read_partitioned(spark, f"{out_dir}/{name}", schema, key)
             return rows.filter(~F.col("run").eqNullSafe(F.lit(run)))
 
-        self.ledger = saved("ledger", LEDGER_DATA)
-        self.sets = saved("visitor_sets", "set_key string, member string")
+        self.spark, self.run = spark, run
+        self.given = f"{out_dir}/visitor_sets_given"
+        self.ledger = saved("ledger", LEDGER_DATA, RUN_KEY)
+        self.sets = saved("visitor_sets", "member string", SET_KEY)
 
     def next_offsets(self, commits: DataFrame | None, topic: str, group: str) -> DataFrame:
         """``partition, next_offset``: one row per partition of the topic."""
@@ -258,10 +322,16 @@ class _EarlierRuns:
         return parsed_once(ledger.group_offsets(ledger.ledger_writes(writes), topic, group))
 
     def pairs(self, visitor_sets: DataFrame | None) -> DataFrame:
-        """``dt, mid`` pairs in the sets, with those of batches whose offsets were saved."""
+        """``dt, mid`` pairs in the sets, with those of batches whose offsets were saved.
+
+        Sets given from outside are dealt to folders per day once, when a run first starts.
+        """
         sets = self.sets.join(self.ledger.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi").select("set_key", "member")
         if visitor_sets is not None:
-            sets = sets.unionByName(visitor_sets.select("set_key", "member"))
+            if self.run is None:
+                sinks.write_table(visitor_sets.select("set_key", "member"), self.given, ["set_key"])
+            given = sinks.read_partitioned(self.spark, self.given, "member string", ["set_key"])
+            sets = sets.unionByName(given.select("set_key", "member"))
         return visits.stored_visitor_pairs(sets)
 
 
@@ -269,17 +339,20 @@ def dau_detail_rows(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """The daily-device job's stream: first visits and every record read, tagged by kind.
 
     Both branches read the same micro-batch of the one source.  Only the
-    first-visit branch keeps state, one key per ``(dt, mid)``.
+    first-visit branch keeps state, one key per ``(dt, mid)``, and no document passes
+    through it.  Of the other rows, entries keep their document and rejects their value.
     """
     log = R.log_rows(records, tz)
     found = (
         R.session_entries(log)
-        .select(*V.VISIT_COLUMNS, "text")
+        .select(*V.VISIT_COLUMNS)
         .dropDuplicates(["dt", "mid"])
         .withColumn("kind", F.lit("visit"))
     )
-    read = log.select(
-        F.lit("record").alias("kind"), "topic", "partition", "offset", "append_time", "reason", "value"
+    read = observed_counts(log).select(
+        F.lit("record").alias("kind"), "topic", "partition", "offset", "append_time", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("is_entry"), F.col("text")).alias("text"),
     )
     return found.unionByName(read, allowMissingColumns=True)
 
@@ -325,6 +398,17 @@ def read_job_visits(spark, out_dir: str) -> DataFrame:
     return found.join(saved.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi").select(*V.VISIT_COLUMNS)
 
 
+def read_job_lines(spark, out_dir: str) -> DataFrame:
+    """``dt, line``: the JSON lines of every batch whose offsets were saved.
+
+    A batch that a lost run wrote without saving its offsets was read again by the next run; its
+    lines stay in a folder of their own and are left out here.
+    """
+    lines = sinks.read_json_lines(spark, f"{out_dir.rstrip('/')}/visits", ["dt", *RUN_KEY])
+    saved = sinks.read_partitioned(spark, f"{out_dir.rstrip('/')}/ledger", LEDGER_DATA, RUN_KEY)
+    return lines.join(saved.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi").select("dt", "line")
+
+
 def read_job_ledger(spark, out_dir: str) -> DataFrame:
     """The ledger writes of every batch the daily-device job saved."""
     return sinks.read_partitioned(

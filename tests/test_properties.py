@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import records as R
 from footfall.operators import visits
-from footfall.plans import reports
+from footfall.plans import jobs, reports
 from footfall.plans.tables import Tables
 
 
@@ -39,7 +39,7 @@ def test_every_record_is_first_repeat_filtered_or_rejected(spark, folder):
 
 
 def test_stored_union_holds_both_sides(spark, folder):
-    merged = reports.visitor_set_union(spark, folder)
+    merged = jobs.visitor_set_union(spark, folder)
     stored = spark.read.parquet(f"{folder}/visitor_sets.parquet").select("set_key", "member").distinct()
     assert stored.subtract(merged).count() == 0
     assert merged.count() == merged.distinct().count()

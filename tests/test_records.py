@@ -7,6 +7,8 @@ shapes a landed log topic holds.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +174,23 @@ def test_put_fields_gives_one_line_and_keeps_long_numbers(spark):
     line = df.select(J.put_fields("doc", {"dt": F.lit("2024-03-01")}).alias("line")).first()["line"]
     assert "\n" not in line and "\r" not in line
     assert "123456789012345678901234567890123456789012" in line and '"dt":"2024-03-01"' in line
+
+
+NUMBERS = ["1.50", "12345678901234567890.5", "1e3", "-0", "1E400", "1234567890123456789012.12345678901234567890"]
+
+
+def test_numbers_read_as_text_keep_their_digits(spark):
+    rows = [(n, '{"msg": "a \\"1.5\\" b 2.50", "common": {"uid": "1.50", "mid" : %s}, "x": [1.0, "9"]}' % n) for n in NUMBERS]
+    read = J.text_as_written(J.parse_document("text")[0]["common"]["mid"], "text", "$.common.mid")
+    other = J.text_as_written(J.parse_document("text")[0]["common"]["uid"], "text", "$.common.uid")
+    for row in spark.createDataFrame(rows, "n string, text string").select("n", read.alias("mid"), other.alias("uid")).collect():
+        assert (row["mid"], row["uid"]) == (row["n"], "1.50")
+
+
+def test_rendered_documents_keep_the_value_of_every_number(spark):
+    exact = lambda text: json.loads(text, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+    rows = [('{"ts": 5, "a": {"b": [%s, "1e5 x"]}}' % n,) for n in NUMBERS]
+    docs = spark.createDataFrame(rows, "text string")
+    for row in docs.select("text", J.serialize("text").alias("same"), J.put_fields("text", {"dt": F.lit("d")}).alias("put")).collect():
+        assert exact(row["same"]) == exact(row["text"])
+        assert exact(row["put"]) == exact(row["text"]) | {"dt": "d"}

@@ -10,6 +10,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import records as R
 from footfall.operators import visits
@@ -151,7 +152,58 @@ def test_crash_between_output_and_offsets_neither_loses_nor_repeats(spark, landi
     saved = ledger.current_offsets(ledger.ledger_writes(SJ.read_job_ledger(spark, out)))
     assert dict((r["partition"], r["next_offset"]) for r in saved.collect()) == {0: 15, 1: 25}
     lines = spark.read.text(f"{out}/visits").count()
-    assert lines == 4
+    assert lines == 4 == SJ.read_job_lines(spark, out).count()
+
+
+def test_lines_of_a_lost_run_are_not_repeated(spark, landing):
+    base, source, batches = landing
+    out = f"{base}/job"
+
+    class NeverSaved(SJ.FirstVisitBatchWriter):
+        def save_offsets(self, batch, batch_id):
+            raise RuntimeError("made-up crash for the test")
+
+    _all(batches).write.mode("append").parquet(source)
+    stream = SS.topic_file_stream(spark, source, "ODS_BASE_LOG")
+    with pytest.raises(Exception):
+        SJ.start_dau_detail(stream, out, f"{base}/lost", trigger=NOW, writer=NeverSaved(out)).awaitTermination()
+    SJ.start_dau_detail(stream, out, f"{base}/new", trigger=NOW).awaitTermination()
+    assert SJ.read_job_lines(spark, out).count() == SJ.read_job_visits(spark, out).count() == 4
+
+
+def test_only_the_days_of_a_batch_are_looked_up(spark, tmp_path, capsys):
+    sets = spark.createDataFrame([(f"dau2024-03-{day:02}", "a") for day in range(1, 10)], "set_key string, member string")
+    earlier = SJ._EarlierRuns(spark, str(tmp_path), None).pairs(sets)
+    plan = earlier.filter(F.col("dt").isin("2024-03-02", "2024-03-05"))
+    assert sorted(r["dt"] for r in plan.collect()) == ["2024-03-02", "2024-03-05"]
+    capsys.readouterr()
+    plan.explain("formatted")
+    pruned = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert pruned and all("2024-03-05" in line for line in pruned)
+
+
+def test_batches_report_what_they_read(spark, landing):
+    base, source, batches = landing
+    seen = {}
+
+    def start(records):
+        query = SJ.start_batch_report(records, f"{base}/report", f"{base}/ck", trigger=NOW)
+        query.awaitTermination()
+        seen.update(SJ.progress_counts(query))
+        return query
+
+    _run(spark, source, batches, start)
+    log = R.log_rows(_all(batches))
+    columns = ["records", "rejected", "entries"]
+
+    def counted(rows):
+        return rows.groupBy("batch_id").agg(F.count("*"), F.count("reason"), F.count_if("is_entry")).collect()
+
+    wanted = counted(log.dropDuplicates(["partition", "offset"]))
+    report = SJ.read_batch_report(spark, f"{base}/report").collect()
+    assert {tuple(r)[:4] for r in report} == {tuple(r) for r in wanted}
+    assert sum(r["first_visits"] for r in report) == 4
+    assert sorted(tuple(counts[c] for c in columns) for counts in seen.values()) == sorted(tuple(r)[1:] for r in counted(log))
 
 
 def test_new_checkpoint_continues_from_ledger_and_sets(spark, landing):
