@@ -60,13 +60,12 @@ class SpeculativeBpe:
         vocab = {as_bytes(entry): number for entry, number in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.values = dict(map(reversed, vocab.items())) | {i: t.encode() for t, i in self.special.items()}
+        # Rank and result of a merge in one integer, so that the smallest is the earliest merge.
         self.merges = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             one, other = map(as_bytes, merge.split(" ") if isinstance(merge, str) else merge)
-            self.merges[vocab[one], vocab[other]] = (rank, vocab[one + other])
+            self.merges[vocab[one], vocab[other]] = rank << 32 | vocab[one + other]
         self.vocab = vocab
-        # Rank and result of a merge in one integer, so that the smallest is the earliest merge.
-        self.packed = {pair: rank << 32 | both for pair, (rank, both) in self.merges.items()}
         self.of_byte = [vocab[bytes([byte])] for byte in range(256)]
         # The longest entry that begins with each three bytes; all others have two bytes at most.
         self.longest: dict[bytes, int] = {}
@@ -80,6 +79,7 @@ class SpeculativeBpe:
         """Drop what was learnt from texts, so that an idle worker holds the vocabulary alone."""
         self.known: dict[str, tuple[int, ...]] = {}
         self.compatible: dict[int, bool] = {}
+        pa.default_memory_pool().release_unused()
 
     def merged(self, data: bytes) -> list[int]:
         """Exact encoding: apply the earliest merge, leftmost first, until none is left."""
@@ -87,7 +87,7 @@ class SpeculativeBpe:
         return self._merged_short(tokens) if len(tokens) <= SHORT else self._merged_long(tokens)
 
     def _merged_short(self, tokens: list[int]) -> list[int]:
-        merge = self.packed.get
+        merge = self.merges.get
         offers = [merge(pair, _NO_MERGE) for pair in zip(tokens, tokens[1:])]
         while offers and (best := min(offers)) != _NO_MERGE:
             at = offers.index(best)
@@ -106,8 +106,8 @@ class SpeculativeBpe:
 
         def offer(left: int) -> None:
             right = after[left]
-            if right < len(tokens) and (found := merges.get((tokens[left], tokens[right]))):
-                queue.append((found[0], left, tokens[left], tokens[right], found[1]))
+            if right < len(tokens) and (found := merges.get((tokens[left], tokens[right]))) is not None:
+                queue.append((found >> 32, left, tokens[left], tokens[right], found & 0xFFFFFFFF))
 
         for left in range(len(tokens) - 1):
             offer(left)
