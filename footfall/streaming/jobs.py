@@ -132,6 +132,36 @@ def start_hourly_first_visits(records: DataFrame, path: str, checkpoint: str, tr
     return _start(V.keyed_first_visit_stream(records), checkpoint, trigger, "update").foreachBatch(writer).start()
 
 
+class EntryBatchWriter:
+    """Write each micro-batch's session entries and its rejected records under its number."""
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        kept = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            entries = R.session_entries(kept).select(*V.ENTRY_COLUMNS, "batch_id")
+            sinks.write_table(entries, f"{self.out_dir}/entries", ["batch_id"])
+            sinks.write_quarantine(R.rejected(kept), f"{self.out_dir}/quarantine", ["batch_id"])
+        finally:
+            kept.unpersist()
+
+
+def start_session_entries(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Session entries as they arrive; records that cannot be used go to a quarantine with their reason."""
+    log = R.log_rows(records).filter(F.col("is_entry") | F.col("reason").isNotNull())
+    needed = log.select(*V.ENTRY_COLUMNS, "topic", "append_time", "reason", "is_entry", F.when(~F.col("is_entry"), F.col("value")).alias("value"))
+    return _start(needed, checkpoint, trigger).foreachBatch(EntryBatchWriter(out_dir)).start()
+
+
+def read_session_entries(spark, out_dir: str) -> DataFrame:
+    """The entries written so far, each record position once, however much later a copy of it landed."""
+    schema = "partition int, offset bigint, dt string, hr string, mid string, ts_ms bigint"
+    stored = sinks.read_partitioned(spark, f"{out_dir.rstrip('/')}/entries", schema, ["batch_id"])
+    return visits.distinct_positions(stored.select(*V.ENTRY_COLUMNS))
+
+
 # What each micro-batch read -------------------------------------------------
 
 

@@ -182,6 +182,23 @@ def test_only_the_days_of_a_batch_are_looked_up(spark, tmp_path, capsys):
     assert pruned and all("2024-03-05" in line for line in pruned)
 
 
+def test_a_copy_landed_much_later_counts_once_and_rejects_are_kept(spark, landing):
+    base, source, batches = landing
+    again = [*batches, batches[0]]
+
+    def start(records):
+        return SJ.start_session_entries(records, f"{base}/out", f"{base}/ck", trigger=NOW)
+
+    _run(spark, source, again, start)
+    log = R.log_rows(_all(batches))
+    positions = lambda rows: sorted((r["partition"], r["offset"]) for r in rows.select("partition", "offset").collect())
+    assert positions(SJ.read_session_entries(spark, f"{base}/out")) == positions(R.session_entries(log).distinct().dropDuplicates(["partition", "offset"]))
+    stored = spark.read.parquet(f"{base}/out/quarantine")
+    assert {(r["partition"], r["offset"], r["reason"]) for r in stored.collect()} == {
+        (r["partition"], r["offset"], r["reason"]) for r in R.rejected(log).collect()
+    }
+
+
 def test_batches_report_what_they_read(spark, landing):
     base, source, batches = landing
     seen = {}
