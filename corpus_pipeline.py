@@ -16,11 +16,17 @@ from footfall.llm import bpe, decontamination, language, line_dedup, near_dedup
 from footfall.llm.tables import documents, matched, written
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time: ten thousand, the usual number, take too much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters, and those that suit none of the languages learnt from the labels.
 
     Where too little is labelled to tell, every text with a letter stays.
     """
+    _short_batches(spark)
     found = language.predict(docs, language.train(docs))
     unknown = found.filter(F.col("fit") < language.FIT_AT_LEAST).select("doc_id", "text_key")
     return matched(docs, written(unknown, "unknown"), "left_anti")
@@ -34,6 +40,7 @@ def unrepeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, linked from a similarity of 0.8."""
+    _short_batches(spark)
     return near_dedup.one_of_each(docs, 80)
 
 
@@ -44,6 +51,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
+    _short_batches(spark)
     return bpe.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
