@@ -25,6 +25,12 @@ def dau_by_day(entries: DataFrame) -> DataFrame:
     return entries.groupBy("dt").agg(F.count_distinct("mid").alias("devices"))
 
 
+def daily_window_counts(visits: DataFrame) -> DataFrame:
+    """``window_start, window_end, devices`` of first visits per day of event time, cut at UTC midnight."""
+    counts = visits.groupBy(F.window(F.timestamp_millis("ts_ms"), "1 day")).agg(F.count(F.lit(1)).alias("devices"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "devices")
+
+
 def dau_by_day_approx(entries: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """``dt, devices`` estimated with a HyperLogLog++ sketch per day.
 

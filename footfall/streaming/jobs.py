@@ -74,11 +74,7 @@ def start_parquet_sink(
 
 
 class ChangelogWriter:
-    """Write each update-mode micro-batch under ``batch_id=<n>``, replacing it on replay.
-
-    The current value of a key is its row of the highest batch
-    (:func:`current_from_changelog`).
-    """
+    """Write each update-mode micro-batch under ``batch_id=<n>``, replacing it on replay."""
 
     def __init__(self, path: str):
         self.path = path
@@ -95,12 +91,6 @@ def start_changelog(
     return _start(df, checkpoint, trigger, "update").foreachBatch(ChangelogWriter(path)).start()
 
 
-def current_from_changelog(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of its latest batch."""
-    n = F.col("batch_id").cast("bigint")
-    return changes.groupBy(*keys).agg(*[F.max_by(v, n).alias(v) for v in values])
-
-
 class IncrementWriter:
     """Count each batch of emitted first visits and store the counts per batch.
 
@@ -120,16 +110,20 @@ def totals(increments: DataFrame, keys: list[str], values: list[str]) -> DataFra
     return increments.groupBy(*keys).agg(*(F.sum(v).cast("bigint").alias(v) for v in values))
 
 
-def start_late_data(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Daily devices and late devices, kept per batch as the keyed first visits arrive."""
-    writer = IncrementWriter(path, metrics.late_devices_by_day)
-    return _start(V.keyed_first_visit_stream(records), checkpoint, trigger, "update").foreachBatch(writer).start()
+def _start_counts(counts: Callable[[DataFrame], DataFrame]) -> Callable[..., StreamingQuery]:
+    def start(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        visits_found = V.keyed_first_visit_stream(records)
+        return _start(visits_found, checkpoint, trigger, "update").foreachBatch(IncrementWriter(path, counts)).start()
+
+    return start
 
 
-def start_hourly_first_visits(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """First visits per day and hour, kept per batch; a counted device never changes its hour."""
-    writer = IncrementWriter(path, metrics.dau_by_hour)
-    return _start(V.keyed_first_visit_stream(records), checkpoint, trigger, "update").foreachBatch(writer).start()
+# Counts of first visits, kept per batch as they arrive; a counted device never moves to another count.
+# Each takes the records, the output folder, the checkpoint and the trigger.
+start_late_data = _start_counts(metrics.late_devices_by_day)
+start_hourly_first_visits = _start_counts(metrics.dau_by_hour)
+start_running_dau = _start_counts(metrics.dau_by_day)
+start_daily_windows = _start_counts(metrics.daily_window_counts)
 
 
 class EntryBatchWriter:

@@ -84,8 +84,8 @@ def _all(batches):
 def test_first_visit_stream_emits_each_pair_once(spark, landing):
     base, source, batches = landing
     out = f"{base}/pairs"
-    _run(spark, source, batches, lambda s: SJ.start_parquet_sink(
-        SV.first_visit_stream(s), out, f"{base}/ck", NOW))
+    _run(spark, source, batches, lambda s: SJ.start_changelog(
+        SV.keyed_first_visit_stream(s), out, f"{base}/ck", NOW))
     got = sorted((r["dt"], r["mid"]) for r in spark.read.parquet(out).collect())
     assert got == [("2024-02-27", "a"), ("2024-03-01", "a"), ("2024-03-01", "b"), ("2024-03-02", "a")]
 
@@ -112,9 +112,9 @@ def test_rejects_and_entries_once_per_position(spark, landing):
 
 def test_running_dau_and_daily_windows(spark, landing):
     base, source, batches = landing
-    _run(spark, source, batches, lambda s: SJ.start_changelog(
-        SV.running_dau(s), f"{base}/dau", f"{base}/ck1", NOW))
-    dau = SJ.current_from_changelog(spark.read.parquet(f"{base}/dau"), ["dt"], ["devices"])
+    _run(spark, source, batches, lambda s: SJ.start_running_dau(
+        s, f"{base}/dau", f"{base}/ck1", NOW))
+    dau = SJ.totals(spark.read.parquet(f"{base}/dau"), ["dt"], ["devices"])
     assert dict((r["dt"], r["devices"]) for r in dau.collect()) == {
         "2024-02-27": 1, "2024-03-01": 2, "2024-03-02": 1}
     changes = spark.read.parquet(f"{base}/dau")
