@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import batch_of_timestamp
+from footfall.operators.blocks import with_latest
 from footfall.sources.topic import broadcast_if_small
 
 ARRIVAL = ("batch_id", "partition", "offset")
+OFFSETS_SORTED_TOGETHER = 1_000_000
 
 
 def topic_end_offsets(records: DataFrame) -> DataFrame:
@@ -114,3 +116,18 @@ def earliest_records(records: DataFrame, n: int, batch_ms: int = 5_000) -> DataF
     ranked = records.withColumn("batch_id", batch_of_timestamp("append_time", batch_ms))
     top = ranked.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= n)
     return top.dropDuplicates(["partition", "offset"]).drop("_rank")
+
+
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """Ranges of offsets that are missing between a topic partition's first and last record.
+
+    ``from_offset`` is the first missing one, ``until_offset`` the next that exists;
+    ``after_time`` and ``before_time`` are the append times of the records on both sides.
+    """
+    key = ["topic", "partition"]
+    spots = records.groupBy(*key, "offset").agg(F.min("append_time").alias("append_time"))
+    spots = with_latest(spots, key, "offset", OFFSETS_SORTED_TOGETHER, F.struct("offset", "append_time"), strictly=True)
+    return spots.filter(F.col("latest.offset") < F.col("offset") - 1).select(
+        *key, (F.col("latest.offset") + 1).alias("from_offset"), F.col("offset").alias("until_offset"),
+        F.col("latest.append_time").alias("after_time"), F.col("append_time").alias("before_time"),
+    )

@@ -7,6 +7,8 @@ object is one event; members of any other JSON type are none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ KINDS = {**OBJECTS, **LISTS}
 EVENT_COLUMNS = ["partition", "offset", "pos", "dt", "mid"]
 
 
-def with_sections(log: DataFrame) -> DataFrame:
-    """``partition, offset, dt, mid`` of readable log rows, and a column for each kind.
+def with_sections(log: DataFrame, keep: Sequence[str] = ("partition", "offset", "dt", "mid")) -> DataFrame:
+    """The columns ``keep`` of readable log rows, and a column for each kind.
 
     The column holds the kind's object, or its list with null for members
     that are not objects.
@@ -35,12 +37,12 @@ def with_sections(log: DataFrame) -> DataFrame:
     types = [f"{member}:struct<{fields}>" for member, fields in OBJECTS.values()]
     types += [f"{member}:array<struct<{fields}>>" for member, fields in LISTS.values()]
     parsed = log.select(
-        "partition", "offset", "dt", "mid", "text",
+        *keep, "text",
         F.explode(F.array(F.from_json("text", f"struct<{','.join(types)}>", STRICT_JSON))).alias("_doc"),
     )
     section = lambda kind: F.col("_doc").getField(KINDS[kind][0])
     return parsed.select(
-        "partition", "offset", "dt", "mid",
+        *keep,
         *(section(kind).alias(kind) for kind in OBJECTS),
         *(F.coalesce(section(kind), _mixed_list(*LISTS[kind])).alias(kind) for kind in LISTS),
     )

@@ -22,11 +22,12 @@ from footfall.config import parsed_once
 from footfall.functions import json as J
 from footfall.functions import time as T
 from footfall.functions.keys import visitor_set_key
-from footfall.operators import metrics, persons, positions, records, visits
+from footfall.operators import funnel, metrics, persons, positions, records, responses, typed_logs, visits
 from footfall.plans.tables import Tables
 from footfall.sources import ledger, topic as topic_src
 
 FIRST_VISIT_COLUMNS = visits.FIRST_VISIT_COLUMNS
+PURCHASE_PAGES = ("detail", "cart", "checkout", "pay")
 
 
 def _log(t: Tables, topic: str, tz: str = "UTC") -> DataFrame:
@@ -427,3 +428,26 @@ def sessions_by_day(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC
     seen = records.page_events(_log(Tables(spark, folder), topic)).filter(F.col("mid").isNotNull())
     views = seen.select("mid", "ts_ms", F.col("last_page_id").isNull().alias("starts"), F.sha2("value", 256).alias("digest"))
     return metrics.sessions(views.distinct())
+
+
+def purchase_funnel(
+    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, pages: tuple[str, ...] = PURCHASE_PAGES
+) -> DataFrame:
+    """Of each day's sessions, how many get from a product page to the cart, to checkout and to payment."""
+    views = records.page_events(_log(Tables(spark, folder), topic)).filter(F.col("mid").isNotNull())
+    return funnel.sessions_reaching(views, pages)
+
+
+def display_action_rates(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """How often an item shown to a device is acted on within a day, by kind and position of the display.
+
+    A document sent more than once counts once.
+    """
+    log = records.timed_records(_log(Tables(spark, folder), topic)).filter(F.col("mid").isNotNull())
+    log = log.withColumn("digest", F.sha2("value", 256))
+    lists = typed_logs.with_sections(log, keep=("digest", "mid", "ts_ms")).select("digest", "mid", "ts_ms", *typed_logs.LISTS)
+    lists = parsed_once(lists.filter((F.size("display") > 0) | (F.size("action") > 0)).dropDuplicates(["digest"]))
+    displays = lists.select("mid", "ts_ms", F.inline("display")).filter(F.col("item").isNotNull())
+    actions = lists.select("mid", F.inline("action")).withColumnRenamed("ts", "action_ms")
+    actions = actions.filter(F.col("item").isNotNull() & (F.col("action_ms") >= 0))
+    return responses.response_rates(responses.with_response(displays, actions))

@@ -201,6 +201,61 @@ SELECT kind, "partition", "offset", pos, dt, mid, json_extract_string(obj, '$.it
 FROM events WHERE json_type(obj) = 'OBJECT'
 """
 
+PURCHASE_FUNNEL_SQL = LOG_ROWS + """,
+starts AS (SELECT DISTINCT mid, ts_ms AS started FROM entries),
+seen AS (
+    SELECT v.mid, started, page_id, ts_ms
+    FROM (SELECT * FROM timed WHERE has_page AND mid IS NOT NULL) v
+    ASOF JOIN starts s ON v.mid = s.mid AND v.ts_ms >= s.started
+),
+r1 AS (SELECT mid, started, min(ts_ms) AS at FROM seen WHERE page_id = 'detail' GROUP BY ALL),
+r2 AS (SELECT mid, started, min(ts_ms) AS at FROM seen JOIN r1 USING (mid, started) WHERE page_id = 'cart' AND ts_ms >= r1.at GROUP BY ALL),
+r3 AS (SELECT mid, started, min(ts_ms) AS at FROM seen JOIN r2 USING (mid, started) WHERE page_id = 'checkout' AND ts_ms >= r2.at GROUP BY ALL),
+r4 AS (SELECT mid, started, min(ts_ms) AS at FROM seen JOIN r3 USING (mid, started) WHERE page_id = 'pay' AND ts_ms >= r3.at GROUP BY ALL),
+reached AS (
+    SELECT 1 AS step, * FROM r1 UNION ALL SELECT 2, * FROM r2 UNION ALL SELECT 3, * FROM r3 UNION ALL SELECT 4, * FROM r4
+)
+SELECT strftime(epoch_ms(s.started), '%Y-%m-%d') AS dt, p.step, p.page_id, count(r.step) AS sessions
+FROM starts s CROSS JOIN (VALUES (1, 'detail'), (2, 'cart'), (3, 'checkout'), (4, 'pay')) AS p(step, page_id)
+LEFT JOIN reached r ON r.mid = s.mid AND r.started = s.started AND r.step = p.step
+GROUP BY ALL
+"""
+
+DISPLAY_ACTION_RATES_SQL = LOG_ROWS + """,
+sent AS (SELECT DISTINCT text, mid, ts_ms FROM timed WHERE mid IS NOT NULL),
+lists AS (
+    SELECT mid, ts_ms, kind, json_extract(text, '$.' || kind) AS list
+    FROM sent, (VALUES ('displays'), ('actions')) AS kinds(kind)
+),
+members AS (
+    SELECT mid, ts_ms, kind, unnest(from_json(list, '["JSON"]')) AS obj FROM lists WHERE json_type(list) = 'ARRAY'
+),
+items AS (
+    SELECT mid, ts_ms, kind, obj, json_extract_string(obj, '$.item') AS item
+    FROM members WHERE json_type(obj) = 'OBJECT' AND json_extract_string(obj, '$.item') IS NOT NULL
+),
+acts AS (
+    SELECT DISTINCT mid, item, json_extract_string(obj, '$.ts')::BIGINT AS at
+    FROM items WHERE kind = 'actions' AND json_type(obj, '$.ts') IN ('BIGINT', 'UBIGINT')
+),
+judged AS (
+    SELECT json_extract_string(obj, '$.type') AS type, try_cast(json_extract_string(obj, '$.pos') AS BIGINT) AS pos,
+           EXISTS (SELECT 1 FROM acts a WHERE a.mid = i.mid AND a.item = i.item AND a.at BETWEEN i.ts_ms AND i.ts_ms + 86400000) AS acted
+    FROM items i WHERE kind = 'displays'
+)
+SELECT type, pos, count(*) AS displays, count(*) FILTER (WHERE acted) AS acted, count(*) FILTER (WHERE acted) / count(*) AS acted_share
+FROM judged GROUP BY ALL
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", previous + 1 AS from_offset, "offset" AS until_offset, after_time, append_time AS before_time
+FROM (
+    SELECT *, lag("offset") OVER w AS previous, lag(append_time) OVER w AS after_time
+    FROM (SELECT DISTINCT topic, "partition", "offset", append_time FROM raw_logs)
+    WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+) WHERE previous < "offset" - 1
+"""
+
 REJECT_SUMMARY_SQL = LOG_ROWS + """
 SELECT append_dt, reason, count(*) AS records FROM clf WHERE reason IS NOT NULL GROUP BY ALL
 """
@@ -456,6 +511,9 @@ REPORT_SQL: dict[str, str] = {
     "reject_records": REJECT_RECORDS_SQL,
     "typed_log_tables": TYPED_LOG_TABLES_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
+    "purchase_funnel": PURCHASE_FUNNEL_SQL,
+    "display_action_rates": DISPLAY_ACTION_RATES_SQL,
+    "landing_cleanup": OFFSET_GAPS_SQL,
     "decode_value": DECODE_VALUE_SQL,
     "parse_log": PARSE_LOG_SQL,
     "json_get_long": JSON_GET_LONG_SQL,

@@ -57,8 +57,8 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def read_records_once(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """Landed records of one topic, each ``(partition, offset)`` once.
+def read_records_once(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+    """Landed records of one topic, or of all, each position once.
 
     Positions landed more than once are found from positions alone; of their
     rows, the one that comes first by file and row number stays.  Copies are
@@ -66,16 +66,17 @@ def read_records_once(spark: SparkSession, path: str, topic: str) -> DataFrame:
     Above that size the join shuffles.
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    placed = topic_records(spark.read.parquet(path), topic).withColumn("_place", place)
+    landed = spark.read.parquet(path)
+    placed = (landed if topic is None else topic_records(landed, topic)).withColumn("_place", place)
     copied = (
-        placed.groupBy("partition", "offset")
+        placed.groupBy(*RECORD_KEY)
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_kept"))
         .filter(F.col("_rows") > 1)
         .drop("_rows")
     )
     return (
         spread_small_scan(placed)
-        .join(broadcast_if_small(copied), ["partition", "offset"], "left")
+        .join(broadcast_if_small(copied), RECORD_KEY, "left")
         .filter(F.col("_kept").isNull() | (F.col("_place") == F.col("_kept")))
         .select("topic", "partition", "offset", "append_time", "key", "value")
     )
