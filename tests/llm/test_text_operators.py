@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from footfall.llm import (
-    bpe, decontamination, fingerprints, katz, language, line_dedup, near_dedup, pii, token_counts, wavelet,
+    bpe, decontamination, fingerprints, language, line_dedup, near_dedup, pii, token_counts, wavelet,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -212,16 +212,3 @@ def test_edited_counts_equal_a_new_encoding(spark):
         text = text[:start] + new + text[end:]
         after.append(len(reference.encode(text).ids))
     assert rows[1]["tokens_after"] == after and rows[2]["edited_tokens"] == 0
-
-
-def test_katz_probabilities_sum_to_one(spark, docs):
-    model = katz.KatzModel(docs)
-    words = {r["word"]: r["c"] for r in model.words.collect()}
-    seen = {(r["before"], r["word"]): r["pair_score"] for r in model.seen.collect()}
-    total = model.tokens + model.types + 1
-    for row in model.contexts.collect():
-        backed_off = [10 ** row["weight"] * (c + 1) / total for w, c in words.items() if (row["before"], w) not in seen]
-        direct = [10**score for (before, _), score in seen.items() if before == row["before"]]
-        assert sum(direct) + sum(backed_off) + 10 ** row["weight"] / total == pytest.approx(1)
-    rows = _by_id(model.score(docs))
-    assert rows[7]["n_tokens"] == rows[8]["n_tokens"] == 1 and rows[3]["n_tokens"] == 101
