@@ -9,6 +9,9 @@ plain partial aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,3 +236,28 @@ def sessions(views: DataFrame) -> DataFrame:
         F.sum(F.col("views") + F.col("carried")).alias("views"),
         F.sum(F.col("single") - (F.col("last_is_single") & (F.col("carried") > 0)).cast("int")).alias("single_page"),
     )
+
+
+def devices_by_segment(winners: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Devices per day for every subset of ``fields`` and each combination of its values.
+
+    ``winners`` has one row per device and day.  ``split`` names the subset; the other fields are null.
+    Devices are counted by all fields first, so only these counts are repeated for each subset.
+    """
+    counted = winners.groupBy("dt", *fields).agg(F.count("*").alias("n"))
+    subsets = [subset for size in range(len(fields) + 1) for subset in combinations(fields, size)]
+    split = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in fields))
+    sums = counted.groupingSets([["dt", *subset] for subset in subsets], "dt", *fields)
+    return sums.agg(split.alias("split"), F.sum("n").alias("devices")).select("dt", "split", *fields, "devices")
+
+
+def error_free_devices(records: DataFrame) -> DataFrame:
+    """Per day and app version, the devices and how many of them reported no error.
+
+    ``records`` has ``dt, ver, mid`` and ``failed``.  Each device is reduced to one flag first.
+    """
+    devices = records.groupBy("dt", "ver", "mid").agg(F.bool_or("failed").alias("failed"))
+    return devices.groupBy("dt", "ver").agg(
+        F.count("*").alias("devices"), F.count_if("failed").alias("error_devices"),
+        (1 - F.count_if("failed") / F.count("*")).alias("error_free_share"),
+    )

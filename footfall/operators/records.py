@@ -114,6 +114,16 @@ def log_rows(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return classify(parse_log(decoded), tz)
 
 
+def with_common(log: DataFrame, *names: str) -> DataFrame:
+    """Add members of the document's ``common`` object, such as its app version, as text exactly as sent."""
+    common = F.from_json("text", f"common struct<{','.join(f'{name}:string' for name in names)}>", J.STRICT_JSON)
+    parsed = log.withColumn("_common", F.explode(F.array(common)))
+    value = F.col("_common.common")
+    return parsed.withColumns({
+        name: J.text_as_written(value.getField(name), "text", f"$.common.{name}") for name in names
+    }).drop("_common")
+
+
 def rejected(log: DataFrame) -> DataFrame:
     """Records the job cannot use, each with its first reason."""
     return log.filter(F.col("reason").isNotNull())

@@ -27,6 +27,7 @@ from footfall.plans.tables import Tables
 from footfall.sources import ledger, topic as topic_src
 
 FIRST_VISIT_COLUMNS = visits.FIRST_VISIT_COLUMNS
+SEGMENTS = ("os", "ver", "ch", "area")
 PURCHASE_PAGES = ("detail", "cart", "checkout", "pay")
 
 
@@ -451,3 +452,22 @@ def display_action_rates(spark: SparkSession, folder: str, topic: str = DEFAULT_
     actions = lists.select("mid", F.inline("action")).withColumnRenamed("ts", "action_ms")
     actions = actions.filter(F.col("item").isNotNull() & (F.col("action_ms") >= 0))
     return responses.response_rates(responses.with_response(displays, actions))
+
+
+def dau_by_segment(
+    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, fields: tuple[str, ...] = SEGMENTS
+) -> DataFrame:
+    """Daily active devices by every combination of system, app version, channel and area, with all subtotals.
+
+    A device counts with the fields of its first visit of the day, so each split adds up to the day's devices.
+    """
+    entries = records.session_entries(_log(Tables(spark, folder), topic))
+    entries = records.with_common(entries, *fields).select(*FIRST_VISIT_COLUMNS, "batch_id", *fields)
+    return metrics.devices_by_segment(visits.first_visits(entries), fields)
+
+
+def release_health(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """For each day and app version, the share of active devices that reported no error."""
+    log = records.timed_records(_log(Tables(spark, folder), topic)).filter(F.col("mid").isNotNull())
+    log = typed_logs.with_sections(records.with_common(log, "ver"), keep=("dt", "mid", "ver"))
+    return metrics.error_free_devices(log.select("dt", "mid", "ver", F.col("err").isNotNull().alias("failed")))

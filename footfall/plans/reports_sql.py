@@ -247,6 +247,28 @@ SELECT type, pos, count(*) AS displays, count(*) FILTER (WHERE acted) AS acted,
 FROM judged GROUP BY ALL
 """
 
+DAU_BY_SEGMENT_SQL = LOG_ROWS + """,
+seg AS (
+    SELECT dt, json_extract_string(text, '$.common.os') AS os, json_extract_string(text, '$.common.ver') AS ver,
+           json_extract_string(text, '$.common.ch') AS ch, json_extract_string(text, '$.common.area') AS area
+    FROM winners
+)
+SELECT dt, concat_ws(',', CASE WHEN grouping(os) = 0 THEN 'os' END, CASE WHEN grouping(ver) = 0 THEN 'ver' END,
+                     CASE WHEN grouping(ch) = 0 THEN 'ch' END, CASE WHEN grouping(area) = 0 THEN 'area' END) AS split,
+       os, ver, ch, area, count(*) AS devices
+FROM seg GROUP BY dt, CUBE (os, ver, ch, area)
+"""
+
+RELEASE_HEALTH_SQL = LOG_ROWS + """,
+seen AS (
+    SELECT dt, mid, json_extract_string(text, '$.common.ver') AS ver, coalesce(json_type(text, '$.err') = 'OBJECT', false) AS failed
+    FROM timed WHERE mid IS NOT NULL
+)
+SELECT dt, ver, count(DISTINCT mid) AS devices, count(DISTINCT mid) FILTER (WHERE failed) AS error_devices,
+       1 - count(DISTINCT mid) FILTER (WHERE failed) / count(DISTINCT mid) AS error_free_share
+FROM seen GROUP BY ALL
+"""
+
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", previous + 1 AS from_offset, "offset" AS until_offset, after_time, append_time AS before_time
 FROM (
@@ -512,6 +534,8 @@ REPORT_SQL: dict[str, str] = {
     "typed_log_tables": TYPED_LOG_TABLES_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
     "purchase_funnel": PURCHASE_FUNNEL_SQL,
+    "dau_by_segment": DAU_BY_SEGMENT_SQL,
+    "release_health": RELEASE_HEALTH_SQL,
     "display_action_rates": DISPLAY_ACTION_RATES_SQL,
     "landing_cleanup": OFFSET_GAPS_SQL,
     "decode_value": DECODE_VALUE_SQL,
