@@ -37,6 +37,8 @@ PIECES = regex.compile(
 REMEMBERED = 200_000
 # Texts encoded at once.
 TOGETHER = 200
+# Up to this many new pieces are tokenized one by one, which is faster than with arrays.
+FEW = 50
 # Pieces of up to this many bytes are merged by looking through all their pairs.
 SHORT = 64
 _NO_MERGE = 1 << 62
@@ -142,12 +144,20 @@ class SpeculativeBpe:
     def _judged(self, pairs: np.ndarray) -> np.ndarray:
         """Whether each pair of tokens, packed in 64 bits, is the encoding of its own bytes."""
         different, places = np.unique(pairs, return_inverse=True)
-        for pair in different.tolist():
-            if pair not in self.compatible:
-                # A token with nothing on its right is judged alone.
-                tokens = [pair >> 32, *([(pair & 0xFFFFFFFF) - 1] if pair & 0xFFFFFFFF else [])]
-                self.compatible[pair] = self.merged(b"".join(map(self.values.__getitem__, tokens))) == tokens
-        return np.fromiter(map(self.compatible.__getitem__, different.tolist()), bool, len(different))[places]
+        return np.fromiter(map(self._is_compatible, different.tolist()), bool, len(different))[places]
+
+    def _fits(self, tokens: list[int]) -> bool:
+        """Whether all adjacent pairs of a proposal are the encodings of their own bytes."""
+        # A token with nothing on its right is judged alone.
+        pairs = zip(tokens, tokens[1:] if len(tokens) > 1 else [-1])
+        return all(self._is_compatible(left << 32 | (right + 1)) for left, right in pairs)
+
+    def _is_compatible(self, pair: int) -> bool:
+        found = self.compatible.get(pair)
+        if found is None:
+            tokens = [pair >> 32, *([(pair & 0xFFFFFFFF) - 1] if pair & 0xFFFFFFFF else [])]
+            found = self.compatible[pair] = self.merged(b"".join(map(self.values.__getitem__, tokens))) == tokens
+        return found
 
     def learn(self, pieces: set[str]) -> None:
         """Tokenize pieces not seen before."""
@@ -160,6 +170,12 @@ class SpeculativeBpe:
             return
         data = [piece.encode() for piece in new]
         tokens = [self.proposed(x) for x in data]
+        if len(new) <= FEW:
+            self.known.update(
+                (piece, tuple(proposal if self._fits(proposal) else self.merged(x)))
+                for piece, x, proposal in zip(new, data, tokens)
+            )
+            return
         counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
         flat = np.fromiter(chain.from_iterable(tokens), np.int64, counts.sum())
         ends = np.cumsum(counts)

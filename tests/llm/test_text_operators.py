@@ -212,3 +212,13 @@ def test_edited_counts_equal_a_new_encoding(spark):
         text = text[:start] + new + text[end:]
         after.append(len(reference.encode(text).ids))
     assert rows[1]["tokens_after"] == after and rows[2]["edited_tokens"] == 0
+
+
+def test_a_few_new_pieces_are_tokenized_without_arrays(monkeypatch):
+    texts = ["unwonted", " antidisestablishmentarianism", "a", "\u00e9\u00e8", " \u4e16\u754c", "xqzzv"]
+    together = bpe.SpeculativeBpe(_vocabulary("byte_bpe_50k.json"))
+    together.learn({*texts, *map(str, range(100, 200))})
+    alone = bpe.SpeculativeBpe(_vocabulary("byte_bpe_50k.json"))
+    monkeypatch.setattr(alone, "_judged", None)
+    alone.learn(set(texts))
+    assert [alone.known[text] for text in texts] == [together.known[text] for text in texts]
