@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from footfall.operators import metrics
 from footfall.plans import reports
 
 
@@ -27,3 +28,9 @@ def test_retention_matches_plain_count(spark, tmp_path):
 
     want = {(str(day), sum(d == day for d, _ in pairs), *(share(day, gap) for gap in (1, 7, 30))) for day in days}
     assert {tuple(r) for r in reports.dau_retention(spark, str(tmp_path)).collect()} == want
+
+
+def test_retention_neither_copies_nor_joins_the_visitors(spark):
+    pairs = spark.createDataFrame([(dt.date(2024, 1, 1), "m1")], "day date, member string")
+    plan = metrics.retention(pairs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
