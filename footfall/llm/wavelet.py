@@ -15,6 +15,8 @@ every document ends in an end id, so none is without ids.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -37,6 +39,8 @@ REMEMBERED = 500_000
 # New words are encoded in runs of this many, with a mark between them that is one token.
 RUN = 1000
 MARK = "\x01"
+# Letters up to here have one lower case and never join with what follows.
+_BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
 _HEADER = struct.Struct("<4sIQ")
 _BLOCK = 512
 
@@ -132,7 +136,11 @@ class WaveletMatrix:
 
 
 class WordTokenizer:
-    """Ids of whole texts for a tokenizer that drops white space and never crosses it."""
+    """Ids of whole texts for a tokenizer that drops white space and never crosses it.
+
+    If it also ignores the case of A to Z and parts letters from punctuation, words that
+    differ in these alone are encoded once.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -144,12 +152,35 @@ class WordTokenizer:
         self.mark = self._ids([MARK])[0]
         if len(self.mark) != 1:
             raise ValueError(f"the vocabulary has no single token for {MARK!r}")
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        whole, letters, rest = self._ids(["The,", "the", ","])
+        self.parted = whole.tolist() == [*letters, *rest]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(code.ids, self.dtype) for code in codes]
 
+    def _lowered(self, text: str) -> str:
+        """The text in lower case, unless that could change its ids."""
+        if not self.parted or _BEYOND_LATIN.search(text):
+            return text
+        lowered = text.lower()
+        return text if any(token in lowered for token in self.special) else lowered
+
     def _learn(self, words: set[str]) -> None:
+        """Encode new words, those of letters with punctuation behind them from their two parts."""
+        parts = []
+        if self.parted:
+            for word in words:
+                letters = word.rstrip(string.punctuation)
+                if len(letters) < len(word) and letters.isalpha() and not _BEYOND_LATIN.search(letters):
+                    parts.append((word, letters, word[len(letters):]))
+        whole = words.difference(word for word, _, _ in parts)
+        whole.update(part for _, *both in parts for part in both if part not in self.known)
+        self._encode_words(whole)
+        self.known.update((word, self.known[letters] + self.known[rest]) for word, letters, rest in parts)
+
+    def _encode_words(self, words: set[str]) -> None:
         marked = [word for word in words if MARK in word]
         self.known.update((word, ids.tobytes()) for word, ids in zip(marked, self._ids(marked)))
         plain = list(words.difference(marked))
@@ -164,7 +195,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers; every different word is encoded once."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        words = [text.replace("\n", " ").split(" ") for text in map(self._lowered, texts)]
         if len(self.known) > REMEMBERED:
             self.known = {}
         self._learn(set().union(*words) - self.known.keys())

@@ -222,3 +222,15 @@ def test_a_few_new_pieces_are_tokenized_without_arrays(monkeypatch):
     monkeypatch.setattr(alone, "_judged", None)
     alone.learn(set(texts))
     assert [alone.known[text] for text in texts] == [together.known[text] for text in texts]
+
+
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once(monkeypatch):
+    words = wavelet.WordTokenizer(_vocabulary("word_bpe_49k.json"))
+    encoded, encode = [], words._encode_words
+    monkeypatch.setattr(words, "_encode_words", lambda new: (encoded.extend(new), encode(new)))
+    texts = [
+        "Xylograph, xylograph. XYLOGRAPH", "A<|ENDOFTEXT|> b<|endoftext|>, The", "It's, DOGS'. a's.", "J̌A, H̱.",
+        "ΑΣ, Σ.", "İI, Été!", "a1, b_, _ , ...", "\x01a, b\x01.",
+    ]
+    assert words.encode(texts) == [ids.tobytes() for ids in words._ids(texts)]
+    assert [word for word in encoded if "xylo" in word.lower()] == ["xylograph"]
