@@ -19,14 +19,17 @@ import re
 import string
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from footfall.config import fresh_subdir
 from footfall.llm.tables import documents, range_cuts, range_number
@@ -39,8 +42,13 @@ REMEMBERED = 500_000
 # New words are encoded in runs of this many, with a mark between them that is one token.
 RUN = 1000
 MARK = "\x01"
+# Words of small letters that show how a tokenizer treats them.
+PROBES = ["a", "the", string.ascii_lowercase, string.ascii_lowercase[::-1], "don", "xylographically", "été", "straße", "ñandú", "łódź"]
 # Letters up to here have one lower case and never join with what follows.
 _BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
+# The bytes of letters, as byte-level models spell them.
+_BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
+_BYTE_LETTERS = {at: _BYTE_LEVEL.pre_tokenize_str(chr(at))[0][0] for at in range(0x80, 0x250)}
 _HEADER = struct.Struct("<4sIQ")
 _BLOCK = 512
 
@@ -155,11 +163,18 @@ class WordTokenizer:
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         whole, letters, rest = self._ids(["The,", "the", ","])
         self.parted = whole.tolist() == [*letters, *rest]
+        # Whether words of small letters reach the model whole, so that it can be asked without the steps before.
+        self.plain = all(self._letter_ids(word) == ids.tolist() for word, ids in zip(PROBES, self._ids(PROBES)))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(code.ids, self.dtype) for code in codes]
 
+    def _letter_ids(self, word: str) -> list[int]:
+        """The ids of a word of small letters, straight from the model."""
+        word = word if word.isascii() else word.translate(_BYTE_LETTERS)
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def _lowered(self, text: str) -> str:
         """The text in lower case, unless that could change its ids."""
         if not self.parted or _BEYOND_LATIN.search(text):
@@ -181,6 +196,10 @@ class WordTokenizer:
         self.known.update((word, self.known[letters] + self.known[rest]) for word, letters, rest in parts)
 
     def _encode_words(self, words: set[str]) -> None:
+        if self.plain:
+            letters = {word for word in words if word.isalpha() and word.islower() and not _BEYOND_LATIN.search(word)}
+            self.known.update((word, array(self.dtype.char, self._letter_ids(word)).tobytes()) for word in letters)
+            words = words - letters
         marked = [word for word in words if MARK in word]
         self.known.update((word, ids.tobytes()) for word, ids in zip(marked, self._ids(marked)))
         plain = list(words.difference(marked))
@@ -195,11 +214,19 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers; every different word is encoded once."""
-        words = [text.replace("\n", " ").split(" ") for text in map(self._lowered, texts)]
+        words, ends = [], [0]
+        for text in map(self._lowered, texts):
+            words += text.replace("\n", " ").split(" ")
+            ends.append(len(words))
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self._learn(set().union(*words) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        # Most words are known, and looking them up takes most of the time, so each is looked up once.
+        ids = list(map(self.known.get, words))
+        new = [place for place, found in enumerate(ids) if found is None]
+        self._learn({words[place] for place in new})
+        for place in new:
+            ids[place] = self.known[words[place]]
+        return [b"".join(ids[start:end]) for start, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=2)

@@ -234,3 +234,13 @@ def test_words_that_differ_in_case_or_punctuation_are_encoded_once(monkeypatch):
     ]
     assert words.encode(texts) == [ids.tobytes() for ids in words._ids(texts)]
     assert [word for word in encoded if "xylo" in word.lower()] == ["xylograph"]
+
+
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    words = wavelet.WordTokenizer(_vocabulary("word_bpe_49k.json"))
+    texts = [chr(at) + more for at in range(0x21, 0x250) for more in ("", "a", "é", "zq")]
+    assert words.encode(texts) == [ids.tobytes() for ids in words._ids(texts)]
+    prepared, ids = [], words._ids
+    monkeypatch.setattr(words, "_ids", lambda texts: (prepared.extend(texts), ids(texts))[1])
+    words.encode(["Xylograph, straßen été ñandú 42"])
+    assert not any(letter.isalpha() for text in prepared for letter in text)
