@@ -20,12 +20,13 @@ import string
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,8 +38,10 @@ from footfall.llm.tables import documents, range_cuts, range_number
 END_ID = 1
 SHARD_IDS = 1 << 20
 RANGES = 400
-# Words whose ids one worker remembers.
-REMEMBERED = 500_000
+# Words whose ids one worker remembers, some 160 bytes each.
+REMEMBERED = 1_000_000
+# Bytes of text encoded at once: the more, the fewer different words there are to look up.
+TOGETHER = 16 << 20
 # New words are encoded in runs of this many, with a mark between them that is one token.
 RUN = 1000
 MARK = "\x01"
@@ -160,9 +163,10 @@ class WordTokenizer:
         self.mark = self._ids([MARK])[0]
         if len(self.mark) != 1:
             raise ValueError(f"the vocabulary has no single token for {MARK!r}")
-        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         whole, letters, rest = self._ids(["The,", "the", ","])
-        self.parted = whole.tolist() == [*letters, *rest]
+        # No added token may lie in letters, or in letters and the punctuation behind them.
+        self.parted = whole.tolist() == [*letters, *rest] and not any(x.rstrip(string.punctuation).isalpha() for x in added)
         # Whether words of small letters reach the model whole, so that it can be asked without the steps before.
         self.plain = all(self._letter_ids(word) == ids.tolist() for word, ids in zip(PROBES, self._ids(PROBES)))
 
@@ -175,25 +179,27 @@ class WordTokenizer:
         word = word if word.isascii() else word.translate(_BYTE_LETTERS)
         return [token.id for token in self.tokenizer.model.tokenize(word)]
 
-    def _lowered(self, text: str) -> str:
-        """The text in lower case, unless that could change its ids."""
-        if not self.parted or _BEYOND_LATIN.search(text):
-            return text
-        lowered = text.lower()
-        return text if any(token in lowered for token in self.special) else lowered
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words, those of letters with punctuation behind them from their two parts."""
-        parts = []
-        if self.parted:
-            for word in words:
-                letters = word.rstrip(string.punctuation)
-                if len(letters) < len(word) and letters.isalpha() and not _BEYOND_LATIN.search(letters):
-                    parts.append((word, letters, word[len(letters):]))
-        whole = words.difference(word for word, _, _ in parts)
-        whole.update(part for _, *both in parts for part in both if part not in self.known)
-        self._encode_words(whole)
-        self.known.update((word, self.known[letters] + self.known[rest]) for word, letters, rest in parts)
+    def _parts(self, word: str) -> tuple[str, str]:
+        """Small letters and the punctuation behind them, or the word as it is if that could change its ids."""
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha() and (letters.isascii() or not _BEYOND_LATIN.search(letters)):
+            return letters.lower(), word[len(letters):]
+        return word, ""
+
+    def _word_ids(self, words: list[str]) -> pa.Array:
+        """The ids of different words, of which those alike but for case and punctuation are encoded once."""
+        if not self.parted:
+            return self._remembered(words)
+        letters, rest = zip(*map(self._parts, words)) if words else ((), ())
+        ids = _for_each(pa.array(letters + rest, pa.large_string()), self._remembered)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
+
+    def _remembered(self, words: list[str]) -> pa.Array:
+        """The ids of different words, encoded unless they are remembered."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        self._encode_words({word for word in words if word not in self.known})
+        return pa.array([self.known[word] for word in words], pa.large_binary())
 
     def _encode_words(self, words: set[str]) -> None:
         if self.plain:
@@ -213,20 +219,18 @@ class WordTokenizer:
             )
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed integers; every different word is encoded once."""
-        words, ends = [], [0]
-        for text in map(self._lowered, texts):
-            words += text.replace("\n", " ").split(" ")
-            ends.append(len(words))
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        # Most words are known, and looking them up takes most of the time, so each is looked up once.
-        ids = list(map(self.known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        self._learn({words[place] for place in new})
-        for place in new:
-            ids[place] = self.known[words[place]]
-        return [b"".join(ids[start:end]) for start, end in pairwise(ends)]
+        """The ids of each text as packed integers."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        _, ends, data = _for_each(words.values, self._word_ids).buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in pairwise(ends)]
+
+
+def _for_each(values: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+    """What ``encode`` gives for each value; it gets every different value once."""
+    places = values.dictionary_encode()
+    return encode(places.dictionary.to_numpy(zero_copy_only=False).tolist()).take(places.indices)
 
 
 @lru_cache(maxsize=2)
@@ -271,8 +275,9 @@ def write_shards(docs: DataFrame, vocabulary: str, path: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            rows = max(1, TOGETHER * batch.num_rows // (batch.column("text").nbytes + 1))
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 ids = tokenizer(vocabulary).encode(part.column("text").fill_null("").to_pylist())
                 yield pa.RecordBatch.from_arrays([
                     part.column("range"), part.column("doc_id"), part.column("text_key"),
