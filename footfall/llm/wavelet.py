@@ -19,7 +19,6 @@ import re
 import string
 import struct
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -52,6 +51,8 @@ _BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
 # The bytes of letters, as byte-level models spell them.
 _BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
 _BYTE_LETTERS = {at: _BYTE_LEVEL.pre_tokenize_str(chr(at))[0][0] for at in range(0x80, 0x250)}
+# Those beyond, and the one letter before them whose lower case is two characters.
+_NOT_LATIN = "[\u0130\u0250-\U0010ffff]"
 _HEADER = struct.Struct("<4sIQ")
 _BLOCK = 512
 
@@ -73,7 +74,8 @@ class WaveletMatrix:
         for digit in reversed(range(digits)):
             ones = (ids >> digit & 1).astype(bool)
             planes.append(np.packbits(ones))
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            # By places, as choosing by a mask takes twice as long.
+            ids = np.concatenate((ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -140,8 +142,8 @@ class WaveletMatrix:
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             before = np.empty_like(out)
-            before[~ones] = out[:zeros]
-            before[ones] = out[zeros:] | out.dtype.type(1 << digit)
+            before[np.flatnonzero(~ones)] = out[:zeros]
+            before[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << digit)
             out = before
         return out
 
@@ -167,70 +169,84 @@ class WordTokenizer:
         whole, letters, rest = self._ids(["The,", "the", ","])
         # No added token may lie in letters, or in letters and the punctuation behind them.
         self.parted = whole.tolist() == [*letters, *rest] and not any(x.rstrip(string.punctuation).isalpha() for x in added)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(1 << self.digits, bool)  # whether an id ends a word
+        self.last[[at for token, at in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         # Whether words of small letters reach the model whole, so that it can be asked without the steps before.
-        self.plain = all(self._letter_ids(word) == ids.tolist() for word, ids in zip(PROBES, self._ids(PROBES)))
+        ids = self._model_ids(PROBES)
+        self.plain = self.last[ids].sum() == len(PROBES) and ids.tolist() == np.concatenate(self._ids(PROBES)).tolist()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(code.ids, self.dtype) for code in codes]
 
-    def _letter_ids(self, word: str) -> list[int]:
-        """The ids of a word of small letters, straight from the model."""
-        word = word if word.isascii() else word.translate(_BYTE_LETTERS)
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
+    def _model_ids(self, words: list[str]) -> np.ndarray:
+        """The ids of words of small letters one after the other, straight from the model."""
+        tokenize = self.tokenizer.model.tokenize
+        spelt = [word if word.isascii() else word.translate(_BYTE_LETTERS) for word in words]
+        return np.array([token.id for word in spelt for token in tokenize(word)], self.dtype)
 
-    def _parts(self, word: str) -> tuple[str, str]:
-        """Small letters and the punctuation behind them, or the word as it is if that could change its ids."""
-        letters = word.rstrip(string.punctuation)
-        if letters.isalpha() and (letters.isascii() or not _BEYOND_LATIN.search(letters)):
-            return letters.lower(), word[len(letters):]
-        return word, ""
-
-    def _word_ids(self, words: list[str]) -> pa.Array:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of different words, of which those alike but for case and punctuation are encoded once."""
         if not self.parted:
             return self._remembered(words)
-        letters, rest = zip(*map(self._parts, words)) if words else ((), ())
-        ids = _for_each(pa.array(letters + rest, pa.large_string()), self._remembered)
-        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
-
-    def _remembered(self, words: list[str]) -> pa.Array:
+        letters = pc.ascii_rtrim(words, characters=string.punctuation)
+        # Other words stay whole, as parting them or their case could change their ids.
+        parted = pc.and_not(pc.utf8_is_alpha(letters), pc.match_substring_regex(letters, _NOT_LATIN))
+        _, ends, data = words.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offset:][:len(words) + 1]
+        sizes = pc.binary_length(pc.if_else(parted, letters, words)).to_numpy()
+        # Every word becomes two values, its letters and the punctuation behind them.
+        cuts = np.append(np.column_stack((ends[:-1], ends[:-1] + sizes)), ends[-1])
+        parts = pa.Array.from_buffers(pa.large_string(), 2 * len(words), [None, pa.py_buffer(cuts), data])
+        parts = pc.if_else(pa.array(np.repeat(parted.to_numpy(zero_copy_only=False), 2)), pc.utf8_lower(parts), parts)
+        return _joined(_for_each(parts, self._remembered), np.arange(0, 2 * len(words) + 1, 2))
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
         """The ids of different words, encoded unless they are remembered."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self._encode_words({word for word in words if word not in self.known})
-        return pa.array([self.known[word] for word in words], pa.large_binary())
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        self._encode_words(set(words).difference(self.known))
+        return pa.array(list(map(self.known.__getitem__, words)), pa.large_binary())
 
     def _encode_words(self, words: set[str]) -> None:
         if self.plain:
-            letters = {word for word in words if word.isalpha() and word.islower() and not _BEYOND_LATIN.search(word)}
-            self.known.update((word, array(self.dtype.char, self._letter_ids(word)).tobytes()) for word in letters)
-            words = words - letters
+            letters = [word for word in words if word.isalpha() and word.islower() and not _BEYOND_LATIN.search(word)]
+            ids = self._model_ids(letters)
+            self._remember(letters, ids, np.flatnonzero(self.last[ids]) + 1)
+            words = words.difference(letters)
         marked = [word for word in words if MARK in word]
         self.known.update((word, ids.tobytes()) for word, ids in zip(marked, self._ids(marked)))
         plain = list(words.difference(marked))
         runs = [plain[at:at + RUN] for at in range(0, len(plain), RUN)]
         for run, ids in zip(runs, self._ids([f" {MARK} ".join(run) for run in runs])):
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
-            starts = np.concatenate(([0], ends[:-1] + 1))
-            data, size = ids.tobytes(), self.dtype.itemsize
-            self.known.update(
-                (word, data[a:b]) for word, a, b in zip(run, (starts * size).tolist(), (ends * size).tolist(), strict=True)
-            )
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            marks = ids == self.mark
+            ends = np.append(np.flatnonzero(marks), len(ids)) - np.arange(len(run))
+            self._remember(run, ids[~marks], ends)
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Keep the ids of each word, which end at ``ends``."""
+        data, cuts = ids.tobytes(), pairwise([0, *(ends * ids.itemsize).tolist()])
+        self.known.update((word, data[a:b]) for word, (a, b) in zip(words, cuts, strict=True))
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
         """The ids of each text as packed integers."""
         words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        _, ends, data = _for_each(words.values, self._word_ids).buffers()
-        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
-        data = memoryview(data or b"")
-        return [bytes(data[start:end]) for start, end in pairwise(ends)]
+        return _joined(_for_each(words.values, self._word_ids), words.offsets.to_numpy()).to_pylist()
 
 
-def _for_each(values: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+def _for_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """What ``encode`` gives for each value; it gets every different value once."""
     places = values.dictionary_encode()
-    return encode(places.dictionary.to_numpy(zero_copy_only=False).tolist()).take(places.indices)
+    return encode(places.dictionary).take(places.indices)
+
+
+def _joined(values: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """The values from each of ``cuts`` to the next, joined into one."""
+    _, ends, data = values.buffers()
+    ends = np.frombuffer(ends, np.int64)[cuts]
+    return pa.Array.from_buffers(values.type, len(cuts) - 1, [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
 
 
 @lru_cache(maxsize=2)
@@ -278,7 +294,7 @@ def write_shards(docs: DataFrame, vocabulary: str, path: str) -> None:
             rows = max(1, TOGETHER * batch.num_rows // (batch.column("text").nbytes + 1))
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                ids = tokenizer(vocabulary).encode(part.column("text").fill_null("").to_pylist())
+                ids = tokenizer(vocabulary).encode(part.column("text").fill_null(""))
                 yield pa.RecordBatch.from_arrays([
                     part.column("range"), part.column("doc_id"), part.column("text_key"),
                     pa.array([x + end for x in ids], pa.binary()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from itertools import combinations
 
@@ -236,6 +237,19 @@ def test_words_that_differ_in_case_or_punctuation_are_encoded_once(monkeypatch):
     assert [word for word in encoded if "xylo" in word.lower()] == ["xylograph"]
 
 
+def test_known_words_are_looked_up_by_the_column():
+    words = wavelet.WordTokenizer(_vocabulary("word_bpe_49k.json"))
+    # Made-up words, 8,000 different ones.
+    text = " ".join(f"{one}{other}{end}" for one in WORDS[:80] for other in WORDS[:25] for end in ("", ".", ",", "é"))
+    first, calls = words.encode([text]), []
+    sys.setprofile(lambda frame, event, _: calls.append(frame.f_code.co_name) if event == "call" else None)
+    try:
+        again = words.encode([text])
+    finally:
+        sys.setprofile(None)
+    assert again == first == [words._ids([text])[0].tobytes()] and len(calls) < 1000
+
+
 def test_words_of_letters_go_straight_to_the_model(monkeypatch):
     words = wavelet.WordTokenizer(_vocabulary("word_bpe_49k.json"))
     texts = [chr(at) + more for at in range(0x21, 0x250) for more in ("", "a", "é", "zq")]
